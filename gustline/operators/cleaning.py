@@ -59,6 +59,11 @@ def _copies(template: DataFrame, days: Column) -> DataFrame:
     )
 
 
+def copies_of(template: DataFrame, days: int) -> DataFrame:
+    """Each template row copied for offsets 1..days, with a gap known in advance."""
+    return _copies(template, F.lit(int(days)))
+
+
 def fleet_gap(template: DataFrame, batch: DataFrame) -> Column:
     """Whole days between the template's latest reading and the batch's earliest, minus one."""
     last = template.select(F.max("timestamp")).scalar()

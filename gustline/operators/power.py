@@ -69,10 +69,15 @@ def anomalies_from_means(means: DataFrame, sigmas: float = 2.0) -> DataFrame:
     towards its own baseline.  Both come from one global aggregate, run as a
     scalar subquery, so no window collects the fleet into one partition.
     """
-    moments = means.agg(F.avg("turbine_mean").alias("m"), F.stddev_samp("turbine_mean").alias("s"))
-    all_mean = moments.select("m").scalar()
-    all_stddev = moments.select("s").scalar()
-    flagged = means.select("turbine_id", "turbine_mean", all_mean.alias("all_mean"), all_stddev.alias("all_stddev"))
+    moments = means.select(
+        F.struct(F.avg("turbine_mean").alias("m"), F.stddev_samp("turbine_mean").alias("s")).alias("fleet")
+    ).scalar()
+    flagged = means.select(
+        "turbine_id",
+        "turbine_mean",
+        moments.getField("m").alias("all_mean"),
+        moments.getField("s").alias("all_stddev"),
+    )
     bands = flag_two_sigma(F.col("turbine_mean"), F.col("all_mean"), F.col("all_stddev"), sigmas)
     return flagged.withColumns(bands).select(
         "turbine_id", "turbine_mean", "all_mean", "all_stddev", "all_stddev_h2", "all_stddev_l2", "is_anomaly"
