@@ -196,3 +196,13 @@ def approx_power_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_active_turbines(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct reporting turbines per day."""
     return power.approx_daily_active_turbines(inputs.readings(spark, folder))
+
+
+def learned_power_curve_residuals(spark: SparkSession, folder: str, threshold: float = 3.0) -> DataFrame:
+    """Readings producing far below a power curve learned from the clean history."""
+    from gustline.operators import curve
+
+    readings = inputs.readings(spark, folder)
+    ranges = inputs.ranges(spark, folder)
+    model = curve.fit_power_curve(readings, ranges)
+    return curve.underperforming(readings, model, threshold)
