@@ -206,3 +206,23 @@ def learned_power_curve_residuals(spark: SparkSession, folder: str, threshold: f
     ranges = inputs.ranges(spark, folder)
     model = curve.fit_power_curve(readings, ranges)
     return curve.underperforming(readings, model, threshold)
+
+
+def power_stats_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-turbine cleaned-power statistics written in Spark SQL over a temporary view of the readings."""
+    from gustline.sources.tables import unique_table_name
+
+    r = inputs.ranges(spark, folder).power_output
+    view = unique_table_name("readings_view")
+    inputs.readings(spark, folder).createOrReplaceTempView(view)
+    return spark.sql(
+        f"""
+        SELECT turbine_id, MIN(p) AS min_power, MAX(p) AS max_power, AVG(p) AS avg_power
+        FROM (SELECT turbine_id,
+                     CASE WHEN power_output < {r.lower!r} THEN {r.lower!r}
+                          WHEN power_output > {r.upper!r} THEN {r.upper!r}
+                          ELSE power_output END AS p
+              FROM {view}) t
+        GROUP BY turbine_id
+        """
+    )

@@ -159,12 +159,30 @@ def turbine_availability(readings: DataFrame, start: dt.date, end: dt.date) -> D
 
 
 def outage_periods(readings: DataFrame, start: dt.date, end: dt.date, min_gap_hours: float = 3.0) -> DataFrame:
-    """Each turbine's silences longer than ``min_gap_hours`` between consecutive distinct timestamps."""
-    stamps = readings.where(_in_period(start, end)).select("turbine_id", "timestamp").distinct()
-    seq = with_previous(stamps, ["turbine_id"], "timestamp", "last_seen", bucket="day")
-    gap = hours_between(F.col("timestamp"), F.col("last_seen"))
+    """Each turbine's silences longer than ``min_gap_hours`` between consecutive distinct timestamps.
+
+    Two readings in the same clock hour are less than an hour apart, so with a
+    threshold of an hour or more a silence can only lie between the last
+    reading of one non-empty hour and the first of the next.  Each
+    (turbine, hour) is therefore collapsed to its first and last timestamp
+    before the per-turbine ``lag``: that window sees at most one row per
+    hour of the period, however many readings a high-rate logger sends.
+    """
+    rows = readings.where(_in_period(start, end)).select("turbine_id", "timestamp")
+    if min_gap_hours < 1.0:
+        seq = with_previous(rows.distinct(), ["turbine_id"], "timestamp", "last_seen", bucket="day")
+        gap = hours_between(F.col("timestamp"), F.col("last_seen"))
+        return seq.where(gap > F.lit(float(min_gap_hours))).select(
+            "turbine_id", "last_seen", F.col("timestamp").alias("next_seen"), gap.alias("gap_hours")
+        )
+    hours = rows.groupBy("turbine_id", F.date_trunc("hour", "timestamp").alias("_hour")).agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
+    )
+    w = Window.partitionBy("turbine_id").orderBy("_hour")
+    seq = hours.withColumn("last_seen", F.lag("_last").over(w))
+    gap = hours_between(F.col("_first"), F.col("last_seen"))
     return seq.where(gap > F.lit(float(min_gap_hours))).select(
-        "turbine_id", "last_seen", F.col("timestamp").alias("next_seen"), gap.alias("gap_hours")
+        "turbine_id", "last_seen", F.col("_first").alias("next_seen"), gap.alias("gap_hours")
     )
 
 

@@ -199,13 +199,16 @@ class OutageSessions(StreamJob):
     """Per-turbine activity sessions separated by silences longer than a gap.
 
     The state is the session table.  Each micro-batch offers its readings as
-    one-point sessions; sessions of a turbine are then merged where one
-    starts no later than ``gap`` after everything before it ended
-    (gaps-and-islands over session intervals, per turbine).
+    short sessions, one per turbine and clock hour (readings within an hour
+    are closer than any gap of an hour or more); sessions of a turbine are
+    then merged where one starts no later than ``gap`` after everything
+    before it ended (gaps-and-islands over session intervals, per turbine).
     """
 
     def __init__(self, spark, source, state, start, end, gap_hours: float = 3.0, **kw):
         super().__init__(spark, source, state, **kw)
+        if gap_hours < 1.0:
+            raise ValueError("sessions collapse readings per clock hour, so the gap must be at least an hour")
         self.start, self.end, self.gap_hours = start, end, gap_hours
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -213,12 +216,11 @@ class OutageSessions(StreamJob):
 
         d = F.to_date("timestamp")
         rows = batch.where(F.col("turbine_id").isNotNull() & d.between(F.lit(self.start), F.lit(self.end)))
-        points = rows.groupBy("turbine_id", "timestamp").agg(F.count(F.lit(1)).alias("readings")).select(
-            "turbine_id",
-            F.col("timestamp").alias("session_start"),
-            F.col("timestamp").alias("session_end"),
-            "readings",
-        )
+        points = rows.groupBy("turbine_id", F.date_trunc("hour", "timestamp").alias("_hour")).agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
+            F.count(F.lit(1)).alias("readings"),
+        ).drop("_hour")
         prev = latest_state(self.spark, f"{self.state}/sessions", batch_id)
         if prev is not None:
             points = points.unionByName(prev)
