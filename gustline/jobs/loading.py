@@ -12,7 +12,7 @@ from gustline.jobs.power import _CLEAN_DIRECTION, _CLEAN_POWER, _CLEAN_SPEED
 from gustline.jobs.quality import PERIOD_END, PERIOD_START
 from gustline.model import EXTRACT_COLUMNS, FACT_COLUMNS
 from gustline.operators import cleaning
-from gustline.operators.cleaning import on_day
+from gustline.functions.time import ntz, on_day
 from gustline.plans import history
 from gustline.plans.batches import BatchRun, landing_dates
 from gustline.plans.replay import replay_days, replay_landings
@@ -176,7 +176,7 @@ def fill_missing_days(spark: SparkSession, folder: str, watermark: dt.date = GAP
     """Fleet-wide imputed copies of the watermark day for the whole days before the next batch."""
     readings = inputs.readings(spark, folder)
     template = readings.where(on_day(watermark))
-    batch = readings.where(F.col("timestamp") >= F.lit(dt.datetime.combine(watermark, dt.time()) + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    batch = readings.where(F.col("timestamp") >= ntz(watermark + dt.timedelta(days=1)))
     return cleaning.fill_missing_days(template, batch)
 
 
@@ -222,7 +222,7 @@ def load_fact_insert_only(spark: SparkSession, folder: str) -> DataFrame:
     """Two insert-only loads into a new fact table: landings before April, then the rest."""
     readings = inputs.readings(spark, folder)
     ranges = inputs.ranges(spark, folder)
-    cut = F.lit(INITIAL_LOAD_BEFORE).cast("timestamp_ntz")
+    cut = ntz(INITIAL_LOAD_BEFORE)
     fact = FactTable(spark, f"{work_folder(spark, 'insert_only')}/wtdata")
     fact.ensure()
     stage_root = work_folder(spark, "insert_only_stage")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.cleaning import cleaned_columns, reading_date
+from gustline.functions.time import ntz, on_day
 from gustline.model import DEFAULT_RANGES, EXTRACT_COLUMNS, FACT_COLUMNS, READING_COLUMNS, ValidRanges
 
 
@@ -35,13 +36,6 @@ def to_fact(df: DataFrame, ranges: ValidRanges = DEFAULT_RANGES, is_missing: boo
     return clean(out, ranges).select(*FACT_COLUMNS)
 
 
-def on_day(day: dt.date, ts: str = "timestamp") -> Column:
-    """Rows dated ``day``, as a timestamp range that Parquet scans can use to skip data."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    return (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
-
-
 def shift_days(ts: Column, days: Column) -> Column:
     """Move a wall-clock timestamp by whole days, keeping time of day and fraction."""
     return ts + F.make_dt_interval(days=days)
@@ -117,8 +111,7 @@ def validate_batch(
     if watermark is None:
         batch = dated.where(F.col("outputdate").isNotNull()).withColumn("is_missing", F.lit(False))
         return clean(batch, ranges).select(*FACT_COLUMNS)
-    next_day = dt.datetime.combine(watermark + dt.timedelta(days=1), dt.time())
-    after = F.col("timestamp") >= F.lit(next_day).cast("timestamp_ntz")
+    after = F.col("timestamp") >= ntz(watermark + dt.timedelta(days=1))
     new = dated.where(after).withColumn("is_missing", F.lit(False))
     if template is None:
         template = dated.where(on_day(watermark))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.cleaning import clamp, cleaned_columns, reading_date
+from gustline.functions.time import hour_start
 from gustline.model import DEFAULT_RANGES, ValidRanges
 
 
@@ -166,7 +167,7 @@ def hourly_fleet_power(readings: DataFrame, ranges: ValidRanges = DEFAULT_RANGES
     """
     rows = with_cleaned_power(
         readings.where(F.col("timestamp").isNotNull() & F.col("turbine_id").isNotNull()), ranges
-    ).withColumn("hour_start", F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz"))
+    ).withColumn("hour_start", hour_start("timestamp"))
     per_turbine = rows.groupBy("hour_start", "turbine_id").agg(F.avg("power_output_cleaned").alias("hour_mean"))
     return per_turbine.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("turbines"), F.sum("hour_mean").alias("fleet_power")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.cleaning import cleaned_columns, hours_between, out_of_range, reading_date, seconds_between
+from gustline.functions.time import hour_start, on_day, whole_second
 from gustline.model import DEFAULT_RANGES, LANDED_COLUMNS, MEASURES, ValidRanges
 from gustline.operators.sequence import with_previous
 
@@ -78,9 +79,7 @@ def daily_reading_counts(readings: DataFrame) -> DataFrame:
 
 def day_filter(day: dt.date, ts: str = "timestamp") -> Column:
     """Rows of one calendar day, as a range on the timestamp so that Parquet can skip row groups."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    return (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+    return on_day(day, ts)
 
 
 def day_drilldown(readings: DataFrame, day: dt.date) -> DataFrame:
@@ -93,7 +92,7 @@ def day_drilldown(readings: DataFrame, day: dt.date) -> DataFrame:
 
 
 def _whole_seconds(c: Column) -> Column:
-    return F.date_trunc("second", c).cast("timestamp_ntz")
+    return whole_second(c)
 
 
 def cadence_audit(readings: DataFrame, expected_hours: float = 1.0) -> DataFrame:
@@ -149,7 +148,7 @@ def turbine_availability(readings: DataFrame, start: dt.date, end: dt.date) -> D
     slots = ((end - start).days + 1) * 24
     hours = (
         readings.where(_in_period(start, end))
-        .select("turbine_id", F.date_trunc("hour", "timestamp").alias("_slot"))
+        .select("turbine_id", hour_start("timestamp").alias("_slot"))
         .groupBy("turbine_id", "_slot")
         .agg(F.lit(1).alias("_one"))
     )
@@ -175,7 +174,7 @@ def outage_periods(readings: DataFrame, start: dt.date, end: dt.date, min_gap_ho
         return seq.where(gap > F.lit(float(min_gap_hours))).select(
             "turbine_id", "last_seen", F.col("timestamp").alias("next_seen"), gap.alias("gap_hours")
         )
-    hours = rows.groupBy("turbine_id", F.date_trunc("hour", "timestamp").alias("_hour")).agg(
+    hours = rows.groupBy("turbine_id", hour_start("timestamp").alias("_hour")).agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
     w = Window.partitionBy("turbine_id").orderBy("_hour")

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.time import truncate
+
 
 def with_previous(
     df: DataFrame, keys: list[str], ts: str = "timestamp", prev: str = "prev_ts", bucket: str = "hour"
@@ -25,7 +27,7 @@ def with_previous(
     the other tied value.  Rows with NULL ``ts`` get NULL.  Key columns may be
     NULL and then form their own series.
     """
-    b = F.date_trunc(bucket, F.col(ts)).cast("timestamp_ntz")
+    b = truncate(ts, bucket)
     rows = df.withColumn("_bucket", b)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     rows = rows.withColumn("_lag", F.lag(ts).over(in_bucket))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gustline.functions.time import on_day
 from gustline.model import DEFAULT_RANGES, ValidRanges
 from gustline.operators.power import with_cleaned_power
 from gustline.plans.stores import _read_or_empty, merge_partials, partial_power
@@ -50,10 +51,7 @@ class PowerRollup:
         )
 
     def fold_landing(self, readings: DataFrame, landing: dt.date) -> None:
-        start = dt.datetime.combine(landing, dt.time())
-        end = start + dt.timedelta(days=1)
-        ts = F.col("landed_at")
-        self.fold(readings.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))))
+        self.fold(readings.where(on_day(landing, "landed_at")))
 
     def stats(self) -> DataFrame:
         merged = merge_partials(_read_or_empty(self.spark, self.path, ROLLUP_SCHEMA))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gustline.functions.time import ntz
 from gustline.model import LANDED_SCHEMA
 
 # Lateness limit of the streaming jobs: rows older than the latest timestamp
@@ -123,7 +124,7 @@ def with_marks(batch: DataFrame, previous, kept: Column | None = None) -> tuple[
     per_delivery = batch.where(kept).groupBy("landed_at").agg(F.max("timestamp").alias("_dmax"))
     deliveries = batch.select("landed_at").distinct().join(per_delivery, "landed_at", "left")
     before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.lit(previous).cast("timestamp_ntz")
+    prev = ntz(previous)
     marks = deliveries.withColumn("_mark", F.greatest(F.max("_dmax").over(before), prev))
     after = per_delivery.agg(F.greatest(F.max("_dmax"), prev).alias("m")).first()["m"]
     marked = batch.join(F.broadcast(marks.select("landed_at", "_mark")), "landed_at")

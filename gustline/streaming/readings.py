@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.cleaning import clamp
+from gustline.functions.time import hour_start, ntz
 from gustline.model import DEFAULT_RANGES, FACT_COLUMNS, KEY_COLUMNS, LANDED_COLUMNS, ValidRanges
 from gustline.operators.cleaning import to_fact
 from gustline.operators.loading import absent_keys
@@ -86,14 +87,14 @@ class HourlyFleetPower(LatenessJob):
         accepted = marked.where(kept_for_mark() & ~too_late(F.col("_mark"), self.lateness_hours))
         r = self.ranges.power_output
         partial = (
-            accepted.withColumn("hour_start", F.date_trunc("hour", "timestamp").cast("timestamp_ntz"))
+            accepted.withColumn("hour_start", hour_start("timestamp"))
             .withColumn("p", clamp("power_output", r.lower, r.upper))
             .groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("p_sum"), F.count("p").alias("p_n"))
         )
         write_batch_partition(partial, f"{self.state}/partials", batch_id)
         if mark is not None:
-            limit = F.lit(mark).cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(self.lateness_hours))
+            limit = ntz(mark) - F.make_dt_interval(hours=F.lit(self.lateness_hours))
             merged = self._merge(self.spark.read.parquet(f"{self.state}/partials"))
             closed = merged.where(F.col("hour_start") + F.make_dt_interval(hours=F.lit(1)) <= limit)
             done = read_or_none(self.spark, f"{self.state}/hours_final")
@@ -145,7 +146,7 @@ class DedupeReadings(LatenessJob):
         if seen is not None:
             keys = keys.unionByName(seen.select(*KEY_COLUMNS))
         if mark is not None:
-            keys = keys.where(~too_late(F.lit(mark).cast("timestamp_ntz"), self.lateness_hours))
+            keys = keys.where(~too_late(ntz(mark), self.lateness_hours))
         write_batch_partition(keys.checkpoint(), f"{self.state}/seen", batch_id)
         self.log.record(batch_id, mark)
 
@@ -216,7 +217,7 @@ class OutageSessions(StreamJob):
 
         d = F.to_date("timestamp")
         rows = batch.where(F.col("turbine_id").isNotNull() & d.between(F.lit(self.start), F.lit(self.end)))
-        points = rows.groupBy("turbine_id", F.date_trunc("hour", "timestamp").alias("_hour")).agg(
+        points = rows.groupBy("turbine_id", hour_start("timestamp").alias("_hour")).agg(
             F.min("timestamp").alias("session_start"),
             F.max("timestamp").alias("session_end"),
             F.count(F.lit(1)).alias("readings"),

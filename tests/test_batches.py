@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gustline.functions.time import ntz
 from gustline.operators.cleaning import to_fact
 from gustline.plans.batches import BatchRun, landing_dates, landing_rows
 from gustline.plans.history import late_rows, watermark_after_each_landing
@@ -56,7 +57,7 @@ def test_runner_equals_replay_with_lookback(spark, tmp_folder):
     run = _run(spark, tmp_folder, df, lookback=7)
     got = run.fact.read()
     assert canon(got.collect()) == canon(replay_landings(df, lookback_days=7).collect())
-    late = got.where(F.col("timestamp") == F.lit(dt.datetime(2025, 3, 1, 18)).cast("timestamp_ntz")).count()
+    late = got.where(F.col("timestamp") == ntz(dt.datetime(2025, 3, 1, 18))).count()
     assert late == 1
     corrected = got.where((F.col("turbine_id") == 1) & (F.col("power_output") == 9.0)).count()
     assert corrected == 0

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gustline.functions.time import ntz
 from gustline.jobs import inputs
 from gustline.operators import curve, power, profiling
 from gustline.operators.cleaning import validate_batch
@@ -15,7 +16,7 @@ def _plan(df) -> str:
 
 def test_learned_curve_beats_a_constant_on_held_out_days(spark, data_root):
     readings = inputs.readings(spark, f"{data_root}/sf0.01")
-    split = F.lit(dt.datetime(2025, 4, 10)).cast("timestamp_ntz")
+    split = ntz(dt.datetime(2025, 4, 10))
     train = readings.where(F.col("timestamp") < split)
     test = curve.clean_history(readings.where(F.col("timestamp") >= split))
     model = curve.fit_power_curve(train)

@@ -94,3 +94,19 @@ def test_derived_bounds_use_nearest_rank(spark):
     assert out["wind_speed"] == (1.0, 99.0, 100)
     assert out["wind_direction"] == (1.0, 99.0, 100)
     assert out["power_output"] == (1.0, 99.0, 100)
+
+
+def test_hour_buckets_ignore_the_session_time_zone(spark):
+    from gustline.operators import power
+
+    rows = [_r("2025-03-30 01:30:00.5", po=2.0), _r("2025-03-30 02:10:00", po=3.0)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        got = sorted((r["hour_start"], r["turbines"]) for r in power.hourly_fleet_power(readings(spark, rows)).collect())
+        cadence = profiling.cadence_audit(readings(spark, rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(ts("2025-03-30 01:00:00"), 1), (ts("2025-03-30 02:00:00"), 1)]
+    # whole seconds: 02:10:00 - 01:30:00 is 40 minutes
+    assert [r["diff_hrs"] for r in cadence] == [2400.0 / 3600.0]
