@@ -226,10 +226,13 @@ def load_fact_insert_only(spark: SparkSession, folder: str) -> DataFrame:
     fact = FactTable(spark, f"{work_folder(spark, 'insert_only')}/wtdata")
     fact.ensure()
     stage_root = work_folder(spark, "insert_only_stage")
-    for i, part in enumerate([readings.where(F.col("landed_at") < cut), readings.where(~(F.col("landed_at") < cut))]):
+    batches = [readings.where(F.col("landed_at") < cut), readings.where(~(F.col("landed_at") < cut))]
+    for i, part in enumerate(batches):
         stage = f"{stage_root}/{i}"
         overwrite_parquet(cleaning.to_fact(part, ranges, is_missing=False), stage)
         fact.append_absent(read_back(spark, stage, FACT_COLUMNS))
+    # a replay of the last batch finds every key present and appends nothing
+    fact.append_absent(read_back(spark, f"{stage_root}/{len(batches) - 1}", FACT_COLUMNS))
     return fact.read()
 
 
@@ -266,9 +269,13 @@ def lookback_late_rows(spark: SparkSession, folder: str, lookback_days: int = 7)
 
 
 def incremental_power_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-turbine power statistics folded in landing by landing."""
+    """Per-turbine power statistics kept as per-landing partial aggregates.
+
+    A daily run folds in one landing (``PowerRollup.fold_landing``); catching
+    up on many landings folds them in one write, which produces exactly the
+    partitions that folding them one by one would.
+    """
     readings = inputs.readings(spark, folder)
     rollup = PowerRollup(spark, work_folder(spark, "power_rollup"), inputs.ranges(spark, folder))
-    for day in landing_dates(readings):
-        rollup.fold_landing(readings, day)
+    rollup.fold(readings)
     return rollup.stats()

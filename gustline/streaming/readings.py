@@ -155,7 +155,10 @@ class DedupeReadings(LatenessJob):
 
 
 class LateRowQuarantine(LatenessJob):
-    """Route rows that event-time windows cannot accept to a quarantine table with the reason."""
+    """Route rows that event-time windows cannot accept to a quarantine table with the reason.
+
+    Accepted rows continue to the ``accepted`` table in the same micro-batch.
+    """
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         marked, mark = self.marked(batch, batch_id)
@@ -164,8 +167,10 @@ class LateRowQuarantine(LatenessJob):
             .when(F.col("timestamp") > F.col("landed_at"), F.lit("clock_fault"))
             .when(too_late(F.col("_mark"), self.lateness_hours), F.lit("too_late"))
         )
-        out = marked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*LANDED_COLUMNS, "reason")
+        tagged = marked.withColumn("reason", reason)
+        out = tagged.where(F.col("reason").isNotNull()).select(*LANDED_COLUMNS, "reason")
         write_batch_partition(out, f"{self.state}/quarantine", batch_id)
+        write_batch_partition(tagged.where(F.col("reason").isNull()).select(*LANDED_COLUMNS), f"{self.state}/accepted", batch_id)
         self.log.record(batch_id, mark)
 
     def result(self) -> DataFrame:

@@ -112,3 +112,16 @@ def test_day_by_day_replay_equals_runner_and_gap_free_history_equals_one_load(sp
     gap_free = df.where(F.to_date("timestamp") == F.lit(dt.date(2025, 3, 1)))
     once = to_fact(gap_free, is_missing=False)
     assert canon(replay_days(gap_free, dt.date(2025, 3, 1), dt.date(2025, 3, 1)).collect()) == canon(once.collect())
+
+
+def test_rollup_folded_landing_by_landing_equals_one_catch_up_fold(spark, tmp_folder):
+    from gustline.plans.rollup import PowerRollup
+
+    df = _landings(spark)
+    daily = PowerRollup(spark, f"{tmp_folder}/daily")
+    for d in landing_dates(df):
+        daily.fold_landing(df, d)
+    daily.fold_landing(df, landing_dates(df)[0])
+    once = PowerRollup(spark, f"{tmp_folder}/once")
+    once.fold(df)
+    assert canon(daily.stats().collect()) == canon(once.stats().collect())

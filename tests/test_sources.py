@@ -117,3 +117,13 @@ def test_feed_records_take_latest_counting_fetch_and_read_text_numbers(spark):
     chain = feed.chain_completeness(pages).first()
     assert chain["chain_url"] == "u?site=S&date=2025-03-01" and chain["valid_pages"] == 1
     assert chain["missing_next"] == [] and chain["complete"] is True
+
+
+def test_exported_csv_is_readable_by_the_landed_folder_scan(spark, tmp_folder):
+    from gustline.model import LANDED_SCHEMA
+
+    rows = [(dt.datetime(2025, 3, 1, 0, 0, 0, 250000), 7, 10.5, 100, 2.25, "x.csv", dt.datetime(2025, 3, 2))]
+    df = spark.createDataFrame(rows, LANDED_SCHEMA)
+    table_jobs.write_csv(df.coalesce(1), f"{tmp_folder}/export")
+    back = landed.read_landed_folder(spark, f"{tmp_folder}/export").collect()
+    assert [tuple(r) for r in back] == [tuple(rows[0][:5])]
