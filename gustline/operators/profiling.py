@@ -208,19 +208,23 @@ def duplicate_keys(readings: DataFrame) -> DataFrame:
     """Reading keys delivered more than once: copies, distinct versions, landing span and files.
 
     Versions compare (wind_speed, wind_direction, power_output) as a struct, so
-    NULL equals NULL and NaN equals NaN.
+    NULL equals NULL and NaN equals NaN.  Rows are first narrowed to keys
+    with at least two copies (a count over each key's few rows), so the
+    distinct aggregates, which expand their input, only see repeated keys.
     """
     version = F.struct("wind_speed", "wind_direction", "power_output")
-    return (
-        readings.groupBy("timestamp", "turbine_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(version).alias("versions"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
-            F.count_distinct("file_name").alias("files"),
-        )
-        .where(F.col("copies") >= 2)
+    per_key = Window.partitionBy("timestamp", "turbine_id")
+    repeated = (
+        readings.select("timestamp", "turbine_id", version.alias("_v"), "landed_at", "file_name")
+        .withColumn("_copies", F.count(F.lit(1)).over(per_key))
+        .where(F.col("_copies") >= 2)
+    )
+    return repeated.groupBy("timestamp", "turbine_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("_v").alias("versions"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+        F.count_distinct("file_name").alias("files"),
     )
 
 
