@@ -99,8 +99,10 @@ class WatermarkStore:
         return self.log().agg(F.max("watermark_date")).first()[0]
 
     def advance(self, watermark: dt.date, landing: dt.date | None = None) -> None:
-        row = self.spark.createDataFrame([(watermark, landing)], WATERMARK_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        row = self.spark.range(1).select(
+            F.lit(watermark).cast("date").alias("watermark_date"), F.lit(landing).cast("date").alias("landing_date")
+        )
+        row.write.mode("append").parquet(self.path)
 
     def reset(self, watermark: dt.date | None, landing: dt.date | None = None) -> None:
         """Replace the log, e.g. after a full refresh."""
@@ -169,10 +171,19 @@ class Publication:
         )
 
     def publish(self) -> None:
+        """Replace the statistics and anomaly tables; the two independent writes run concurrently."""
+        from concurrent.futures import ThreadPoolExecutor
+
         totals = merge_partials(self.partials())
-        overwrite_parquet(totals.select("turbine_id", "min_power", "max_power", "avg_power"), self.stats_path)
-        means = totals.select("turbine_id", F.col("avg_power").alias("turbine_mean"))
-        overwrite_parquet(anomalies_from_means(means), self.anomalies_path)
+        stats = totals.select("turbine_id", "min_power", "max_power", "avg_power")
+        anomalies = anomalies_from_means(totals.select("turbine_id", F.col("avg_power").alias("turbine_mean")))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [
+                pool.submit(overwrite_parquet, stats, self.stats_path),
+                pool.submit(overwrite_parquet, anomalies, self.anomalies_path),
+            ]
+            for f in done:
+                f.result()
 
     def stats(self) -> DataFrame:
         return self.spark.read.parquet(self.stats_path)
