@@ -37,7 +37,9 @@ def archive_before(spark: SparkSession, live_path: str, archive_path: str, cutof
     fresh = moving.join(_archived_sources(spark, archive_path), "source_file", "left_anti")
     fresh.write.mode("append").partitionBy(DATE_COLUMN).parquet(archive_path)
     remaining = live.where(~F.coalesce(old, F.lit(False))).drop("source_file").checkpoint()
-    remaining.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(live_path)
+    remaining.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DATE_COLUMN).parquet(
+        live_path
+    )
 
 
 def tiered(spark: SparkSession, live_path: str, archive_path: str, columns: list[str]) -> DataFrame:

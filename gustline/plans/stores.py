@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from gustline.model import FACT_COLUMNS, FACT_SCHEMA
 from gustline.operators.loading import absent_keys, batch_date_range, target_keys_for_dates
 from gustline.operators.power import anomalies_from_means
-from gustline.sources.tables import overwrite_parquet
+from gustline.sources.tables import clustered, overwrite_parquet
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -68,8 +68,12 @@ class FactTable:
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table."""
-        df.select(*FACT_COLUMNS).repartition("outputdate").write.mode("overwrite").partitionBy("outputdate").parquet(
-            self.path
+        (
+            clustered(df.select(*FACT_COLUMNS), ["outputdate"])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("outputdate")
+            .parquet(self.path)
         )
 
 

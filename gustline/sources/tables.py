@@ -66,15 +66,27 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace a partitioned Parquet folder; every earlier partition goes.
+CLUSTER_COLUMNS = ["turbine_id", "timestamp"]
+
+
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows range-partitioned by the partition columns, then turbine and time.
 
-    Rows are first clustered by the partition columns so that each task
-    writes few partition folders and each folder receives few files.
+    Range boundaries come from a sample, so a large date is split over
+    several tasks (no task holds a whole day) while small dates share one;
+    each task writes few partition folders, and sorting within tasks by
+    turbine and time gives Parquet row groups tight statistics for filters.
     """
+    keys = list(partition_by) + [c for c in CLUSTER_COLUMNS if c in df.columns and c not in partition_by]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace a partitioned Parquet folder; every earlier partition goes."""
     (
-        df.repartition(*partition_by)
+        clustered(df, partition_by)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(path)
     )
