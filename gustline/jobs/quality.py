@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.jobs import inputs
 from gustline.jobs.power import _CLEAN_DIRECTION, _CLEAN_POWER, _CLEAN_SPEED
 from gustline.operators import profiling
-from gustline.sources.tables import overwrite_parquet, read_back, work_folder
+from gustline.sources.tables import overwrite_parquet, work_folder
 
 # Period covered by the landed readings, used by the calendar-based checks.
 PERIOD_START = dt.date(2025, 3, 1)

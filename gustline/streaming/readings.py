@@ -8,8 +8,6 @@ checkpoint.  ``result`` reads the job's current output.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +56,14 @@ class StreamJob:
 
 
 class LatenessJob(StreamJob):
-    """A job whose rows are judged against the latest kept timestamp of earlier deliveries."""
+    """A job whose rows are judged against the latest kept timestamp of earlier deliveries.
+
+    Spark's own event-time watermark moves once per micro-batch and drops
+    late rows per aggregation window; the rule here moves per delivery and
+    judges each row, and a micro-batch may hold many deliveries.  So the mark
+    is computed inside ``foreachBatch`` from a per-delivery maximum (one row
+    per delivery) and carried between micro-batches in the batch log.
+    """
 
     def __init__(self, spark, source, state, files_per_batch=4, lateness_hours: int = LATENESS_HOURS):
         super().__init__(spark, source, state, files_per_batch)
@@ -295,6 +300,3 @@ class AnomalyRefresh(RunningStats):
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.state}/anomalies")
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
