@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.model import DEFAULT_RANGES, ValidRanges
+from gustline.operators.joins import broadcast_if_small
 
 SPEED_BIN = 0.5
 SECTOR_DEGREES = 30
@@ -57,7 +58,7 @@ def _robust(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     med = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(f"{prefix}_n"), F.percentile_approx("power_output", 0.5, 10_000).alias(f"{prefix}_median")
     )
-    dev = df.join(F.broadcast(med), keys).withColumn("_ad", F.abs(F.col("power_output") - F.col(f"{prefix}_median")))
+    dev = df.join(broadcast_if_small(med), keys).withColumn("_ad", F.abs(F.col("power_output") - F.col(f"{prefix}_median")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("_ad", 0.5, 10_000).alias("_mad"))
     return med.join(mad, keys).withColumn(f"{prefix}_spread", F.col("_mad") * F.lit(ROBUST_SCALE)).drop("_mad")
 
@@ -82,7 +83,7 @@ def score(readings: DataFrame, curve: DataFrame) -> DataFrame:
     rows = _cells(
         readings.where(_finite("wind_speed") & _finite("power_output") & F.col("wind_direction").isNotNull())
     )
-    return rows.join(F.broadcast(curve), ["speed_bin", "sector"]).withColumns(
+    return rows.join(broadcast_if_small(curve), ["speed_bin", "sector"]).withColumns(
         {
             "residual": F.col("power_output") - F.col("expected_power"),
             "residual_score": F.when(

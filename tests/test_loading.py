@@ -48,3 +48,19 @@ def test_anti_join_reads_only_batch_dates(spark, tmp_folder):
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "outputdate" in plan
     assert keys.where(F.col("outputdate").isNull()).count() == 0
+
+
+def test_broadcast_hint_only_for_sides_within_the_limit(spark):
+    from gustline.operators.joins import broadcast_if_small
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    hinted = big.join(broadcast_if_small(small, limit=10), "k")
+    plain = big.join(broadcast_if_small(small, limit=5), "k")
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().sparkPlan().toString()
+    assert hinted.count() == plain.count() == 10
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in big.join(broadcast_if_small(small, limit=5), "k")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
