@@ -254,7 +254,7 @@ def landed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def derive_bounds_from_profile(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Propose valid ranges from the 1st and 99th percentiles, and store them as a valid-ranges table."""
-    bounds = profiling.derive_bounds(inputs.readings(spark, folder))
+    bounds = profiling.derive_bounds(inputs.readings(spark, folder)).cache()
     location = location or work_folder(spark, "proposed_ranges")
     units = {"wind_speed": "m/s", "wind_direction": "degree", "power_output": "MW"}
     from pyspark.sql import functions as F

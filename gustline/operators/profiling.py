@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gustline.functions.cleaning import cleaned_columns, hours_between, out_of_range, reading_date, seconds_between
 from gustline.functions.time import hour_start, on_day, whole_second
 from gustline.model import DEFAULT_RANGES, LANDED_COLUMNS, MEASURES, ValidRanges
+from gustline.operators.joins import broadcast_if_small
 from gustline.operators.sequence import with_previous
 
 
@@ -274,31 +275,76 @@ def landed_file_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def derive_bounds(readings: DataFrame, p_low: float = 0.01, p_high: float = 0.99) -> DataFrame:
-    """Valid ranges proposed from nearest-rank quantiles of the finite values of each measure.
+# Rank accuracy of the quantile sketch that brackets an exact quantile.
+QUANTILE_ACCURACY = 100_000
 
-    Exact: values are first counted per distinct value (a histogram whose
-    size is set by the measure's resolution, not by the row count), then a
-    running count per measure finds the smallest value reaching each rank.
-    """
-    spark = readings.sparkSession
+
+def _finite_values(readings: DataFrame) -> DataFrame:
     long = readings.select(
         F.explode(
             F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in MEASURES])
         ).alias("x")
     ).select("x.measure", "x.v")
-    finite = long.where(F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") < F.lit(float("inf"))))
-    hist = finite.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("measure").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(Window.partitionBy("measure")))
-    rank_low = F.greatest(F.ceil(F.lit(p_low) * F.col("n")), F.lit(1))
-    rank_high = F.greatest(F.ceil(F.lit(p_high) * F.col("n")), F.lit(1))
-    found = cum.groupBy("measure").agg(
-        F.min(F.when(F.col("cum") >= rank_low, F.col("v"))).alias("lower"),
-        F.min(F.when(F.col("cum") >= rank_high, F.col("v"))).alias("upper"),
-        F.max("n").alias("n"),
+    return long.where(F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") < F.lit(float("inf"))))
+
+
+def exact_quantiles(values: DataFrame, probabilities: list[float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Nearest-rank quantiles per measure: the smallest v with at least ceil(p * n) values <= v.
+
+    Exact without sorting a measure in one task.  A mergeable quantile
+    sketch (``percentile_approx``, rank error at most n / accuracy) gives,
+    per probability, two values whose ranks bracket the target rank; then
+    the values below the bracket are counted and only the values inside it
+    are ranked exactly.  A bracket holds about 4 n / accuracy values.
+    Returns (measure, n, q0, q1, ...) with NULL quantiles when n is 0.
+    """
+    eps = 1.0 / accuracy
+    lows = [max(p - 2 * eps, 0.0) for p in probabilities]
+    highs = [min(p + 2 * eps, 1.0) for p in probabilities]
+    sketch = values.groupBy("measure").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("_b"),
+        F.min("v").alias("_min"),
+        F.max("v").alias("_max"),
     )
+    k = len(probabilities)
+    parts = []
+    for i, p in enumerate(probabilities):
+        rank = F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1))
+        lo = F.when(F.lit(lows[i]) <= 0.0, F.col("_min")).otherwise(F.col("_b")[i])
+        hi = F.when(F.lit(highs[i]) >= 1.0, F.col("_max")).otherwise(F.col("_b")[k + i])
+        parts.append(sketch.select("measure", "n", F.lit(i).alias("q"), rank.alias("rank"), lo.alias("lo"), hi.alias("hi")))
+    brackets = parts[0]
+    for part in parts[1:]:
+        brackets = brackets.unionByName(part)
+    brackets = broadcast_if_small(brackets)
+    joined = values.join(brackets, "measure")
+    below = joined.groupBy("measure", "q").agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("_below"))
+    inside = (
+        joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        .groupBy("measure", "q", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    w = Window.partitionBy("measure", "q").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.join(below, ["measure", "q"]).withColumn("_cum", F.col("_below") + F.sum("c").over(w))
+    found = ranked.join(brackets.select("measure", "q", "rank"), ["measure", "q"]).groupBy("measure", "q").agg(
+        F.min(F.when(F.col("_cum") >= F.col("rank"), F.col("v"))).alias("value")
+    )
+    wide = found.groupBy("measure").pivot("q", list(range(k))).agg(F.first("value"))
+    counts = sketch.select("measure", "n")
+    return counts.join(wide, "measure", "left").select(
+        "measure", "n", *[F.col(str(i)).alias(f"q{i}") for i in range(k)]
+    )
+
+
+def derive_bounds(readings: DataFrame, p_low: float = 0.01, p_high: float = 0.99) -> DataFrame:
+    """Valid ranges proposed from nearest-rank quantiles of the finite values of each measure."""
+    spark = readings.sparkSession
+    q = exact_quantiles(_finite_values(readings), [p_low, p_high])
     names = spark.createDataFrame([(m,) for m in MEASURES], "measure string")
-    return names.join(found, "measure", "left").select(
-        "measure", "lower", "upper", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    return names.join(q, "measure", "left").select(
+        "measure",
+        F.col("q0").alias("lower"),
+        F.col("q1").alias("upper"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
     )

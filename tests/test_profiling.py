@@ -110,3 +110,20 @@ def test_hour_buckets_ignore_the_session_time_zone(spark):
     assert got == [(ts("2025-03-30 01:00:00"), 1), (ts("2025-03-30 02:00:00"), 1)]
     # whole seconds: 02:10:00 - 01:30:00 is 40 minutes
     assert [r["diff_hrs"] for r in cadence] == [2400.0 / 3600.0]
+
+
+def test_exact_quantiles_match_sorting_on_random_values(spark):
+    import math as _m
+
+    from gustline.operators.profiling import exact_quantiles
+
+    random.seed(3)
+    vals = [("a", float(random.randint(0, 50))) for _ in range(3000)] + [("b", random.random()) for _ in range(2500)]
+    vals.append(("c", 1.0))
+    df = spark.createDataFrame(vals, "measure string, v double")
+    probs = [0.0001, 0.01, 0.5, 0.99, 1.0]
+    got = {r["measure"]: r for r in exact_quantiles(df, probs, accuracy=200).collect()}
+    for m in ("a", "b", "c"):
+        xs = sorted(v for k, v in vals if k == m)
+        for i, p in enumerate(probs):
+            assert got[m][f"q{i}"] == xs[max(_m.ceil(p * len(xs)), 1) - 1]
