@@ -113,13 +113,14 @@ def kept_for_mark(ts: str = "timestamp") -> Column:
     return F.col(ts).isNotNull() & (F.col(ts) <= F.col("landed_at"))
 
 
-def with_marks(batch: DataFrame, previous, kept: Column | None = None) -> tuple[DataFrame, object]:
+def with_marks(batch: DataFrame, previous, kept: Column | None = None) -> tuple[DataFrame, object, DataFrame]:
     """Add ``_mark``: the latest kept timestamp of all earlier deliveries, this batch's included.
 
     Deliveries inside the micro-batch are ordered by ``landed_at``; the
     per-delivery table has one row per delivery, so its window and the
-    broadcast back to the rows are small.  Returns the marked rows and the
-    mark after the whole batch.
+    broadcast back to the rows are small.  Returns the marked rows, the
+    mark after the whole batch, and the cached per-delivery table, which the
+    caller releases once the micro-batch is written.
     """
     kept = kept if kept is not None else kept_for_mark()
     per_delivery = batch.where(kept).groupBy("landed_at").agg(F.max("timestamp").alias("_dmax"))
@@ -128,8 +129,8 @@ def with_marks(batch: DataFrame, previous, kept: Column | None = None) -> tuple[
     prev = ntz(previous)
     marks = deliveries.withColumn("_mark", F.greatest(F.max("_dmax").over(before), prev))
     after = per_delivery.agg(F.greatest(F.max("_dmax"), prev).alias("m")).first()["m"]
-    marked = batch.join(broadcast_if_small(marks.select("landed_at", "_mark")), "landed_at")
-    return marked, after
+    small = broadcast_if_small(marks.select("landed_at", "_mark"))
+    return batch.join(small, "landed_at"), after, small
 
 
 def too_late(mark: Column, hours: int = LATENESS_HOURS) -> Column:

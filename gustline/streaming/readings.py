@@ -49,7 +49,15 @@ class StreamJob:
         return delivery_stream(self.spark, self.source, self.files_per_batch)
 
     def run(self) -> None:
-        run_available(self.stream(), self.checkpoint, self.handle)
+        run_available(self.stream(), self.checkpoint, self._process)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self._cached: list[DataFrame] = []
+        try:
+            self.handle(batch, batch_id)
+        finally:
+            for df in self._cached:
+                df.unpersist()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -71,7 +79,9 @@ class LatenessJob(StreamJob):
         self.log = BatchLog(spark, f"{self.state}/marks")
 
     def marked(self, batch: DataFrame, batch_id: int):
-        return with_marks(batch, self.log.mark_before(batch_id))
+        rows, mark, cached = with_marks(batch, self.log.mark_before(batch_id))
+        self._cached.append(cached)
+        return rows, mark
 
 
 class HourlyFleetPower(LatenessJob):
