@@ -9,6 +9,7 @@ can touch.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,8 @@ WATERMARK_SCHEMA = T.StructType(
     [
         T.StructField("watermark_date", T.DateType(), True),
         T.StructField("landing_date", T.DateType(), True),
+        T.StructField("first_date", T.DateType(), True),
+        T.StructField("last_date", T.DateType(), True),
     ]
 )
 
@@ -89,7 +92,9 @@ class WatermarkStore:
     """The high-water reading date, kept as an append-only log of advances.
 
     The current watermark is the latest date in the log; an empty or missing
-    log means a first run.  Appending a row is the commit point of a landing.
+    log means a first run.  Appending a row is the commit point of a landing;
+    the row also records the reading dates the landing loaded, so that
+    publications can catch up on every date loaded since they last ran.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -102,18 +107,33 @@ class WatermarkStore:
     def current(self) -> dt.date | None:
         return self.log().agg(F.max("watermark_date")).first()[0]
 
-    def advance(self, watermark: dt.date, landing: dt.date | None = None) -> None:
+    def advance(
+        self,
+        watermark: dt.date | None,
+        landing: dt.date | None = None,
+        first: dt.date | None = None,
+        last: dt.date | None = None,
+    ) -> None:
         row = self.spark.range(1).select(
-            F.lit(watermark).cast("date").alias("watermark_date"), F.lit(landing).cast("date").alias("landing_date")
+            *[F.lit(v).cast("date").alias(f.name) for v, f in zip([watermark, landing, first, last], WATERMARK_SCHEMA.fields)]
         )
         row.write.mode("append").parquet(self.path)
 
+    def loaded_after(self, landing: dt.date | None) -> list[tuple[dt.date, dt.date]]:
+        """Date ranges loaded by landings after ``landing`` (all when None): a few rows at most."""
+        log = self.log().where(F.col("first_date").isNotNull())
+        if landing is not None:
+            log = log.where(F.col("landing_date") > F.lit(landing))
+        return [(r["first_date"], r["last_date"]) for r in log.select("first_date", "last_date").distinct().collect()]
+
     def reset(self, watermark: dt.date | None, landing: dt.date | None = None) -> None:
         """Replace the log, e.g. after a full refresh."""
-        rows = [] if watermark is None else [(watermark, landing)]
+        rows = [] if watermark is None else [(watermark, landing, None, None)]
         self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.path)
 
 
+PUBLISHED_SCHEMA = T.StructType([T.StructField("landing_date", T.DateType(), True)])
+
 PARTIALS_SCHEMA = T.StructType(
     [
         T.StructField("turbine_id", T.LongType(), True),
@@ -157,14 +177,27 @@ class Publication:
         self.partials_path = f"{root}/power_partials"
         self.stats_path = f"{root}/stats_wt_power"
         self.anomalies_path = f"{root}/anomalies_wt_power"
+        self.published_path = f"{root}/published"
 
     def partials(self) -> DataFrame:
         return _read_or_empty(self.spark, self.partials_path, PARTIALS_SCHEMA)
 
-    def refresh_dates(self, fact: FactTable, first: dt.date | None, last: dt.date | None) -> None:
-        if first is None or last is None:
+    def last_published(self) -> dt.date | None:
+        """The landing whose publication last completed."""
+        return _read_or_empty(self.spark, self.published_path, PUBLISHED_SCHEMA).agg(F.max("landing_date")).first()[0]
+
+    def mark_published(self, landing: dt.date | None) -> None:
+        self.spark.range(1).select(F.lit(landing).cast("date").alias("landing_date")).write.mode("append").parquet(
+            self.published_path
+        )
+
+    def refresh_dates(self, fact: FactTable, ranges: list[tuple[dt.date, dt.date]]) -> None:
+        """Recompute the partial aggregates of the dates in ``ranges`` from the fact table."""
+        ranges = [(a, b) for a, b in ranges if a is not None and b is not None]
+        if not ranges:
             return
-        rows = fact.read().where(F.col("outputdate").between(F.lit(first), F.lit(last)))
+        wanted = reduce(lambda x, y: x | y, [F.col("outputdate").between(F.lit(a), F.lit(b)) for a, b in ranges])
+        rows = fact.read().where(wanted)
         fresh = partial_power(rows, by=["outputdate"]).select(*[f.name for f in PARTIALS_SCHEMA.fields])
         (
             fresh.repartition("outputdate")

@@ -125,3 +125,24 @@ def test_rollup_folded_landing_by_landing_equals_one_catch_up_fold(spark, tmp_fo
     once = PowerRollup(spark, f"{tmp_folder}/once")
     once.fold(df)
     assert canon(daily.stats().collect()) == canon(once.stats().collect())
+
+
+def test_publications_heal_after_a_stop_between_watermark_and_publish(spark, tmp_folder):
+    df = _landings(spark)
+    days = landing_dates(df)
+    first = BatchRun(spark, tmp_folder, publish=True)
+    for d in days[:2]:
+        first.run_batch(landing_rows(df, d), d)
+    staged = first.stage(landing_rows(df, days[2]))
+    first.append(staged)
+    first.advance(staged, days[2])
+    resumed = BatchRun(spark, tmp_folder, publish=True)
+    for d in days[3:]:
+        resumed.run_batch(landing_rows(df, d), d)
+    fact = resumed.fact.read()
+    expected = fact.groupBy("turbine_id").agg(
+        F.min("power_output_cleaned").alias("min_power"),
+        F.max("power_output_cleaned").alias("max_power"),
+        F.avg("power_output_cleaned").alias("avg_power"),
+    )
+    assert canon(resumed.publication.stats().collect()) == canon(expected.collect())
