@@ -30,8 +30,8 @@ def test_direction_is_clamped_not_wrapped_and_stays_integer(spark):
     assert [r[0] for r in out.collect()] == [0, 359, 359, 0, 180, None]
 
 
-def test_reference_unit_rows(spark):
-    # the two rows of a range-check fixture: one above and one below every bound
+def test_rows_beyond_every_bound(spark):
+    # one row above and one below every bound
     df = spark.createDataFrame(
         [(17.8, 400, 6.8), (6.6, -7, 1.0)], "wind_speed double, wind_direction int, power_output double"
     )
