@@ -146,3 +146,12 @@ def test_publications_heal_after_a_stop_between_watermark_and_publish(spark, tmp
         F.avg("power_output_cleaned").alias("avg_power"),
     )
     assert canon(resumed.publication.stats().collect()) == canon(expected.collect())
+
+
+def test_lookback_replay_equals_runner_on_the_small_tables(spark, small_folder, tmp_folder):
+    from gustline.jobs import inputs
+
+    df = inputs.readings(spark, small_folder)
+    run = BatchRun(spark, tmp_folder, lookback_days=7, publish=False)
+    run.run_landings(df, landing_dates(df))
+    assert canon(run.fact.read().collect()) == canon(replay_landings(df, lookback_days=7).collect())

@@ -127,3 +127,25 @@ def test_exported_csv_is_readable_by_the_landed_folder_scan(spark, tmp_folder):
     table_jobs.write_csv(df.coalesce(1), f"{tmp_folder}/export")
     back = landed.read_landed_folder(spark, f"{tmp_folder}/export").collect()
     assert [tuple(r) for r in back] == [tuple(rows[0][:5])]
+
+
+def test_typed_and_inferred_scans_of_a_landed_folder(spark, tmp_folder):
+    from gustline.jobs import landed as landed_jobs
+
+    folder = os.path.join(tmp_folder, "landed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("timestamp,turbine_id,wind_speed,wind_direction,power_output\n")
+        fh.write("2025-03-01 00:00:00,7,10.5,100,2.25\n2025-03-01 01:00:00,8,abc,90,\n")
+    with open(os.path.join(folder, "b.txt"), "w") as fh:
+        fh.write("timestamp,turbine_id\n2025-03-01 00:00:00,9\n")
+    typed = landed_jobs.scan_typed(spark, folder).collect()
+    assert sorted(tuple(r) for r in typed) == [
+        (ts("2025-03-01 00:00:00"), 7, 10.5, 100, 2.25),
+        (ts("2025-03-01 01:00:00"), 8, None, 90, None),
+    ]
+    inferred = landed_jobs.scan_inferred(spark, folder)
+    assert inferred.columns == ["timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output"]
+    types = dict((f.name, f.dataType.simpleString()) for f in inferred.schema.fields)
+    assert types["turbine_id"] == "int" and types["wind_direction"] == "int" and types["wind_speed"] == "string"
+    assert inferred.count() == 2
