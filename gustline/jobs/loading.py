@@ -163,7 +163,13 @@ GROUP BY turbine_id
 
 
 def advance_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """The high-water reading date after each daily landing."""
+    """The high-water reading date after each daily landing.
+
+    Computed for all landings at once as a running maximum; it equals the
+    log that ``BatchRun`` keeps, which stores the watermark only after a
+    landing is appended, leaves it unchanged for an empty landing and starts
+    from no watermark (a first run).
+    """
     return history.watermark_after_each_landing(inputs.readings(spark, folder))
 
 

@@ -155,3 +155,15 @@ def test_lookback_replay_equals_runner_on_the_small_tables(spark, small_folder,
     run = BatchRun(spark, tmp_folder, lookback_days=7, publish=False)
     run.run_landings(df, landing_dates(df))
     assert canon(run.fact.read().collect()) == canon(replay_landings(df, lookback_days=7).collect())
+
+
+def test_stored_watermark_log_agrees_with_declared_history(spark, tmp_folder):
+    df = _landings(spark)
+    run = _run(spark, tmp_folder, df)
+    stored = {r["landing_date"]: r["watermark_date"] for r in run.watermark.log().collect()}
+    history = {r["landing_date"]: r["watermark_date"] for r in watermark_after_each_landing(df).collect()}
+    assert stored and all(history[d] == w for d, w in stored.items())
+    current = None
+    for d in sorted(history):
+        current = stored.get(d, current)
+        assert history[d] == current
