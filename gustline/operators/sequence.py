@@ -2,16 +2,17 @@
 
 A window partitioned by turbine alone sends all of one turbine's readings to
 one task; a high-rate logger can hold a large share of all rows.  Here the
-series is cut into clock buckets (hours by default): ``lag`` runs within
-(key, bucket), and the first row of each bucket takes the last timestamp of
-the key's previous non-empty bucket from a per-bucket summary, whose size
-depends on the time span, not on the number of readings.
+series is cut into clock buckets (hours by default) and ``lag`` runs within
+(key, bucket).  The first row of a bucket needs the last timestamp of the
+key's previous non-empty bucket: a per-bucket summary (one row per bucket,
+its size set by the time span, not by the number of readings) supplies it as
+one extra "carry" row per bucket, dated at that previous timestamp, so a
+single window over rows plus carry rows answers every row with one shuffle
+of the readings.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,21 +28,19 @@ def with_previous(
     the other tied value.  Rows with NULL ``ts`` get NULL.  Key columns may be
     NULL and then form their own series.
     """
-    b = truncate(ts, bucket)
-    rows = df.withColumn("_bucket", b)
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(ts)
-    rows = rows.withColumn("_lag", F.lag(ts).over(in_bucket))
-    summary = (
+    rows = df.withColumn("_bucket", truncate(ts, bucket)).withColumn("_carry_row", F.lit(False))
+    last_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    carries = (
         rows.where(F.col(ts).isNotNull())
         .groupBy(*keys, "_bucket")
         .agg(F.max(ts).alias("_last"))
-        .withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")))
-        .drop("_last")
+        .select(*keys, "_bucket", last_before.alias(ts), F.lit(True).alias("_carry_row"))
+    )
+    together = rows.unionByName(carries, allowMissingColumns=True)
+    # a carry row is dated before every row of its bucket (or NULL for a key's first bucket), so it sorts first
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts).asc_nulls_first(), F.col("_carry_row").desc())
+    return (
+        together.withColumn(prev, F.when(F.col(ts).isNotNull(), F.lag(ts).over(in_bucket)))
+        .where(~F.col("_carry_row"))
+        .drop("_bucket", "_carry_row")
     )
-    s = summary.alias("s")
-    r = rows.alias("r")
-    cond = reduce(lambda a, c: a & c, [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys + ["_bucket"]])
-    joined = r.join(s, cond, "left").select("r.*", F.col("s._prev_last").alias("_prev_last"))
-    return joined.withColumn(
-        prev, F.when(F.col(ts).isNotNull(), F.coalesce(F.col("_lag"), F.col("_prev_last")))
-    ).drop("_bucket", "_lag", "_prev_last")
