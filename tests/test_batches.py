@@ -167,3 +167,17 @@ def test_stored_watermark_log_agrees_with_declared_history(spark, tmp_folder):
     for d in sorted(history):
         current = stored.get(d, current)
         assert history[d] == current
+
+
+def test_a_gap_beyond_the_limit_stops_the_batch_before_anything_is_written(spark, tmp_folder):
+    import pytest
+
+    df = _landings(spark)
+    days = landing_dates(df)
+    run = BatchRun(spark, tmp_folder, publish=False, max_gap_days=1)
+    for d in days[:2]:
+        run.run_batch(landing_rows(df, d), d)
+    before = run.fact.read().count()
+    with pytest.raises(ValueError):
+        run.run_batch(landing_rows(df, days[2]), days[2])
+    assert run.fact.read().count() == before and run.watermark.current() == dt.date(2025, 3, 1)
