@@ -225,7 +225,11 @@ def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fact_insert_only(spark: SparkSession, folder: str) -> DataFrame:
-    """Two insert-only loads into a new fact table: landings before April, then the rest."""
+    """Two insert-only loads into a new fact table: landings before April, then the rest.
+
+    Each load appends only rows whose key the table lacks, so loading the
+    same batch again would find every key present and append nothing.
+    """
     readings = inputs.readings(spark, folder)
     ranges = inputs.ranges(spark, folder)
     cut = ntz(INITIAL_LOAD_BEFORE)
@@ -237,8 +241,6 @@ def load_fact_insert_only(spark: SparkSession, folder: str) -> DataFrame:
         stage = f"{stage_root}/{i}"
         overwrite_parquet(cleaning.to_fact(part, ranges, is_missing=False), stage)
         fact.append_absent(read_back(spark, stage, FACT_COLUMNS))
-    # a replay of the last batch finds every key present and appends nothing
-    fact.append_absent(read_back(spark, f"{stage_root}/{len(batches) - 1}", FACT_COLUMNS))
     return fact.read()
 
 
