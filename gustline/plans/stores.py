@@ -84,6 +84,7 @@ WATERMARK_SCHEMA = T.StructType(
         T.StructField("landing_date", T.DateType(), True),
         T.StructField("first_date", T.DateType(), True),
         T.StructField("last_date", T.DateType(), True),
+        T.StructField("published_through", T.DateType(), True),
     ]
 )
 
@@ -93,8 +94,9 @@ class WatermarkStore:
 
     The current watermark is the latest date in the log; an empty or missing
     log means a first run.  Appending a row is the commit point of a landing;
-    the row also records the reading dates the landing loaded, so that
-    publications can catch up on every date loaded since they last ran.
+    the row also records the reading dates the landing loaded and the last
+    landing whose publication had completed, so that publications can catch
+    up on every date loaded since they last ran.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -113,12 +115,19 @@ class WatermarkStore:
         landing: dt.date | None = None,
         first: dt.date | None = None,
         last: dt.date | None = None,
+        published_through: dt.date | None = None,
     ) -> None:
+        values = [watermark, landing, first, last, published_through]
         row = self.spark.range(1).select(
-            *[F.lit(v).cast("date").alias(f.name) for v, f in zip([watermark, landing, first, last], WATERMARK_SCHEMA.fields)]
+            *[F.lit(v).cast("date").alias(f.name) for v, f in zip(values, WATERMARK_SCHEMA.fields)]
         )
         row.write.mode("append").parquet(self.path)
 
+    def state(self) -> tuple[dt.date | None, dt.date | None]:
+        """The current watermark and the last landing known to be published (one small aggregate)."""
+        row = self.log().agg(F.max("watermark_date"), F.max("published_through")).first()
+        return row[0], row[1]
+
     def loaded_after(self, landing: dt.date | None) -> list[tuple[dt.date, dt.date]]:
         """Date ranges loaded by landings after ``landing`` (all when None): a few rows at most."""
         log = self.log().where(F.col("first_date").isNotNull())
@@ -128,12 +137,10 @@ class WatermarkStore:
 
     def reset(self, watermark: dt.date | None, landing: dt.date | None = None) -> None:
         """Replace the log, e.g. after a full refresh."""
-        rows = [] if watermark is None else [(watermark, landing, None, None)]
+        rows = [] if watermark is None else [(watermark, landing, None, None, None)]
         self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.path)
 
 
-PUBLISHED_SCHEMA = T.StructType([T.StructField("landing_date", T.DateType(), True)])
-
 PARTIALS_SCHEMA = T.StructType(
     [
         T.StructField("turbine_id", T.LongType(), True),
@@ -177,20 +184,10 @@ class Publication:
         self.partials_path = f"{root}/power_partials"
         self.stats_path = f"{root}/stats_wt_power"
         self.anomalies_path = f"{root}/anomalies_wt_power"
-        self.published_path = f"{root}/published"
 
     def partials(self) -> DataFrame:
         return _read_or_empty(self.spark, self.partials_path, PARTIALS_SCHEMA)
 
-    def last_published(self) -> dt.date | None:
-        """The landing whose publication last completed."""
-        return _read_or_empty(self.spark, self.published_path, PUBLISHED_SCHEMA).agg(F.max("landing_date")).first()[0]
-
-    def mark_published(self, landing: dt.date | None) -> None:
-        self.spark.range(1).select(F.lit(landing).cast("date").alias("landing_date")).write.mode("append").parquet(
-            self.published_path
-        )
-
     def refresh_dates(self, fact: FactTable, ranges: list[tuple[dt.date, dt.date]]) -> None:
         """Recompute the partial aggregates of the dates in ``ranges`` from the fact table."""
         ranges = [(a, b) for a, b in ranges if a is not None and b is not None]
