@@ -155,6 +155,33 @@ allrows AS (
 SELECT {_FACT_SELECT.format(missing="m")} FROM allrows
 """
 
+# With a lookback of 7 days: late rows are offered too, and a key keeps the
+# rows of the earliest landing that offered it (imputed copies count as
+# offered by the landing that imputed them).
+LOOKBACK_LATE_ROWS_SQL = f"""
+WITH r AS (SELECT *, CAST(landed_at AS DATE) AS ld, CAST(timestamp AS DATE) AS d FROM readings),
+lm AS (SELECT ld, MAX(CASE WHEN d <= ld THEN d END) AS latest FROM r GROUP BY ld),
+wm AS (SELECT ld, MAX(latest) OVER (ORDER BY ld ROWS UNBOUNDED PRECEDING) AS w FROM lm),
+wp AS (SELECT ld, LAG(w) OVER (ORDER BY ld) AS wprev FROM wm),
+e AS (SELECT r.*, wp.wprev FROM r JOIN wp USING (ld)
+      WHERE r.timestamp IS NOT NULL AND r.d <= r.ld AND (wp.wprev IS NULL OR r.d > wp.wprev - 7)),
+a AS (SELECT * FROM e WHERE wprev IS NULL OR d > wprev),
+g AS (SELECT ld, wprev, MIN(d) AS mind FROM a WHERE wprev IS NOT NULL GROUP BY ld, wprev
+      HAVING datediff('day', wprev, MIN(d)) > 1),
+k AS (SELECT * FROM (SELECT *, MIN(ld) OVER (PARTITION BY timestamp, turbine_id) AS f FROM e) x WHERE ld = f),
+copies AS (
+  SELECT k.timestamp + s.n * INTERVAL 1 DAY AS timestamp, k.turbine_id, k.wind_speed, k.wind_direction,
+         k.power_output, true AS m, g.ld AS ld
+  FROM k JOIN g ON k.d = g.wprev AND k.ld < g.ld, generate_series(1, datediff('day', g.wprev, g.mind) - 1) s(n)
+),
+offered AS (
+  SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output, false AS m, ld FROM k
+  UNION ALL SELECT * FROM copies
+),
+kept AS (SELECT * FROM (SELECT *, MIN(ld) OVER (PARTITION BY timestamp, turbine_id) AS f FROM offered) y WHERE ld = f)
+SELECT {_FACT_SELECT.format(missing="m")} FROM kept
+"""
+
 INCREMENTAL_POWER_STATS_SQL = f"""
 SELECT turbine_id, COUNT(p) AS po_count, SUM(p) AS po_sum, MIN(p) AS min_power, MAX(p) AS max_power, AVG(p) AS avg_power
 FROM (SELECT turbine_id, {_CLEAN_POWER} AS p FROM readings) t
