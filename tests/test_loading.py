@@ -64,3 +64,27 @@ def test_broadcast_hint_only_for_sides_within_the_limit(spark):
         assert "BroadcastHashJoin" not in big.join(broadcast_if_small(small, limit=5), "k")._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_archive_moves_old_rows_once_and_keeps_undated_rows_live(spark, tmp_folder):
+    import datetime as dt
+
+    from gustline.model import LANDED_COLUMNS
+    from gustline.plans.archive import archive_before, tiered
+    from gustline.sources.tables import overwrite_partitioned
+
+    rows = readings(
+        spark,
+        [
+            ("2025-03-01 00:00:00", 1, 10.0, 100, 2.0, "a", "2025-03-02 00:00:00"),
+            ("2025-03-01 00:00:00", 1, 10.0, 100, 2.0, "a", "2025-03-02 00:00:00"),
+            ("2025-04-02 00:00:00", 1, 10.0, 100, 2.0, "b", "2025-04-03 00:00:00"),
+            (None, 2, 10.0, 100, 2.0, "c", "2025-03-02 00:00:00"),
+        ],
+    ).withColumn("outputdate", F.to_date("timestamp"))
+    live, archive = f"{tmp_folder}/live", f"{tmp_folder}/archive"
+    overwrite_partitioned(rows, live, ["outputdate"])
+    archive_before(spark, live, archive, dt.date(2025, 4, 1))
+    archive_before(spark, live, archive, dt.date(2025, 4, 1))
+    got = sorted((r["tier"], r["file_name"]) for r in tiered(spark, live, archive, LANDED_COLUMNS).collect())
+    assert got == [("archive", "a"), ("archive", "a"), ("live", "b"), ("live", "c")]
