@@ -82,3 +82,15 @@ def test_outage_sessions_merge_across_batches(spark, tmp_folder):
 def test_running_stats_survive_restart(spark, tmp_folder):
     out = {r["turbine_id"]: r for r in _run_two_waves(spark, tmp_folder, streams.RunningStats).result().collect()}
     assert out[1]["readings"] == 6 and out[1]["max_power"] == 4.5 and out[2]["readings"] == 3
+
+
+def test_hourly_power_emits_closed_hours_once_with_final_values(spark, tmp_folder):
+    job = _run_two_waves(spark, tmp_folder, streams.HourlyFleetPower)
+    final = {r["hour_start"]: (r["readings"], r["avg_power"]) for r in job.result().collect()}
+    emitted = spark.read.parquet(f"{tmp_folder}/state/hours_final").collect()
+    hours = [r["hour_start"] for r in emitted]
+    assert hours and len(hours) == len(set(hours))
+    for r in emitted:
+        assert final[r["hour_start"]] == (r["readings"], r["avg_power"])
+    # 2025-03-02 23:00 arrived too late in delivery 4 and never counts
+    assert ts("2025-03-02 23:00:00") not in final
