@@ -2,8 +2,8 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold.  Equal sets are handled as one.  The others meet in an inverted
-index, which holds for each set the few shingles that any linked set must share
-one of, rare shingles first.
+index, which holds for each set a few shingles, rare ones first: so many that
+any linked set shares one of them, or up to four if the sets are large.
 
 Two relations between sets keep work away from the long lists that groups of
 near copies leave in the index:
@@ -41,6 +41,17 @@ from gustline.llm.storage import components, read_table, stored
 COMMON = 0.002
 
 
+
+def meetings(n: int) -> int:
+    """In how many index lists a set of n shingles meets any linked one."""
+    return 1 + min(n // 30, 3)
+
+
+def _met_enough(lists: Column, a: Column, b: Column) -> Column:
+    """Whether sets of a and b shingles met in enough lists to be linked."""
+    return lists > F.least(F.floor(a / 30), F.floor(b / 30), F.lit(3))
+
+
 @dataclass(frozen=True)
 class Likeness:
     """Sets of ``words``-word shingles, linked at a Jaccard similarity of ``percent`` or more."""
@@ -53,8 +64,8 @@ class Likeness:
         return shared * 100 >= (a + b - shared) * self.percent
 
     def prefix(self, n: int) -> int:
-        """How many of a set's n shingles to index so that linked sets meet."""
-        return n - -(-n * self.percent // 100) + 1 if n else 0
+        """How many of a set's n shingles to index so that linked sets share ``meetings`` of them."""
+        return n - -(-n * self.percent // 100) + meetings(n) if n else 0
 
 
 def _sets(texts: list, k: int) -> Iterator[np.ndarray]:
@@ -101,7 +112,7 @@ def _describe_sets(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
 
 
 def _index(documents: DataFrame, like: Likeness, common: np.ndarray) -> DataFrame:
-    """The inverted index: (shingle, id, n, rest), rest being the set's shingles from this one on.
+    """The inverted index: (shingle, id, n, rest); no more than ``rest`` shared shingles are possible from this one on.
 
     ``common`` holds the common shingles by rising count; sets list them last, in that order.
     """
@@ -123,7 +134,7 @@ def _index(documents: DataFrame, like: Likeness, common: np.ndarray) -> DataFram
                     size = like.prefix(len(s))
                     row = np.empty((4, size), dtype=np.int64)
                     row[0] = ranked[:size].view(np.int64)
-                    row[1], row[2], row[3] = _set_id(s).view(np.int64), len(s), len(s) - np.arange(size)
+                    row[1], row[2], row[3] = _set_id(s).view(np.int64), len(s), len(s) - np.arange(size) + meetings(len(s)) - 1
                     parts.append(row)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], schema=schema)
 
@@ -194,7 +205,9 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
     late = np.array([r["shingle"] for r in common.orderBy("count", "shingle").collect()], dtype=np.int64).view(np.uint64)
 
     index = _index(documents.where("doc_id is not null"), like, late).repartition("shingle")
-    met = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("shingle")
+    # Whole postings, so that this and the join below read one and the same shuffle.
+    posting = F.struct("id", "n", "rest")
+    met = index.groupBy("shingle").agg(F.min(posting).alias("low"), F.max(posting).alias("high")).where("low.id != high.id").select("shingle")
     firsts = known.groupBy("id").agg(F.min("doc_id").alias("first"))
     lists = stored(index.join(met, "shingle").distinct().join(firsts, "id"), "lists")
     links = _links(documents, known, lists, like)
@@ -210,10 +223,13 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
 
 def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likeness) -> DataFrame:
     """Enough linked pairs of set ids (a, b) to join all sets that links join."""
-    texts = stored(_set_texts(documents, sets, lists.select("id").distinct(), like), "texts")
+    smallest = F.floor(F.col("n") * like.percent / 100)  # that a linked set can be
+    often = lists.groupBy("id", "n").count().where(_met_enough(F.col("count"), smallest, smallest)).select("id")
+    texts = stored(_set_texts(documents, sets, often, like), "texts")
     pivots = lists.groupBy("shingle").agg(F.min(F.struct("first", F.col("id").alias("a"), F.col("n").alias("n_a"))).alias("pivot")).select("shingle", "pivot.a", "pivot.n_a")
     similar_size = F.least("n", "n_a") * 2 >= F.greatest("n", "n_a")
-    to_pivot = lists.join(pivots, "shingle").where((F.col("id") != F.col("a")) & similar_size).select("a", F.col("id").alias("b")).distinct()
+    to_pivot = lists.join(pivots, "shingle").where((F.col("id") != F.col("a")) & similar_size)
+    to_pivot = to_pivot.groupBy("a", F.col("id").alias("b"), "n_a", "n").count().where(_met_enough(F.col("count"), F.col("n_a"), F.col("n"))).select("a", "b")
     compared = stored(_compare(to_pivot, texts, like), "compared")
     linked = compared.where(like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
@@ -250,7 +266,7 @@ def _linked_near_pivots(near: DataFrame, like: Likeness) -> DataFrame:
 
 def _linked_across(placed: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     """Links between sets of different homes not joined so far, compared where their lists' blocks meet."""
-    block = F.floor(F.log("rest") / (math.log(100 / like.percent) * 1.0001)).cast("int")
+    block = F.floor(F.log("rest") / math.log(31 / 30 * 1.0001 * 100 / like.percent)).cast("int")
     blocks = placed.withColumn("block", block)
     # Most sets of a list have the home of its first; one of each pair has another.
     main = placed.groupBy("shingle").agg(F.mode("home", True).alias("main"), F.min("home").alias("low"), F.max("home").alias("high")).where("low != high")
@@ -262,8 +278,10 @@ def _linked_across(placed: DataFrame, texts: DataFrame, like: Likeness) -> DataF
     pairs = (
         x.join(blocks, ["shingle", "block"])
         .where((F.col("home") != F.col("home_a")) & (F.col("root") != F.col("root_a")) & possible)
-        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        .distinct()
+        .groupBy(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"), F.least("n_a", "n").alias("least"))
+        .count()
+        .where(_met_enough(F.col("count"), F.col("least"), F.col("least")))
+        .select("a", "b")
     )
     return _compare(pairs, texts, like).where(like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
