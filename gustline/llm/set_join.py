@@ -36,10 +36,8 @@ from pyspark.sql import functions as F
 from gustline.llm.hashing import in_slices, mix, shingles, text_words
 from gustline.llm.storage import components, read_table, stored
 
-# A shingle in more than this share of documents is indexed last. It bounds the list of such
-# shingles: they number at most the mean set size divided by this share, however many documents there are.
-COMMON = 0.002
-
+# Shingles are counted in this many groups of equal hash bits, a table of 1 MB however many there are.
+COUNTED_BITS = 18
 
 
 def meetings(n: int) -> int:
@@ -81,44 +79,36 @@ def _set_id(s: np.ndarray) -> np.uint64:
     return mix(np.array([np.add.reduce(s, dtype=np.uint64) + np.uint64(len(s))]))[0]
 
 
-SETS = "doc_id bigint, n bigint, id bigint, shingle bigint, count bigint"
+def _group(shingle: np.ndarray) -> np.ndarray:
+    """The group that a shingle is counted in."""
+    return (shingle >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
 
 
 def _describe_sets(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """A row (doc_id, n, id) per document, and a row (n documents seen, shingle, count) per shingle common among a task's documents."""
-    held, size = [], 0
-    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n", "id", "shingle", "count")])
-
-    def common() -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        keep = counts >= max(2, COMMON * len(held))
-        none = pa.nulls(int(keep.sum()), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, pa.array(found[keep].view(np.int64)), pa.array(counts[keep])], schema=schema)
-
+    """A row (doc_id, n, id) for each document, and a row (part, count) for each group of shingles that a task met."""
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n", "id", "part", "count")])
+    counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
     for batch in batches:
         n, ids = [], []
         for s in _sets(batch.column("text").to_pylist(), k):
             n.append(len(s))
             ids.append(_set_id(s))
-            held.append(s)
-            size += len(s)
-            if size > 4_000_000:
-                yield common()
-                held, size = [], 0
+            np.add.at(counts, _group(s), 1)
         none = pa.nulls(len(n), pa.int64())
         arrays = [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), none, none]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
-    yield common()
+    met = np.flatnonzero(counts)
+    none = pa.nulls(len(met), pa.int64())
+    yield pa.RecordBatch.from_arrays([none, none, none, pa.array(met), pa.array(counts[met])], schema=schema)
 
 
-def _index(documents: DataFrame, like: Likeness, common: np.ndarray) -> DataFrame:
+def _index(documents: DataFrame, like: Likeness, counts: np.ndarray) -> DataFrame:
     """The inverted index: (shingle, id, n, rest); no more than ``rest`` shared shingles are possible from this one on.
 
-    ``common`` holds the common shingles by rising count; sets list them last, in that order.
+    Sets list their shingles by the count of their group, which puts common ones last.
     """
-    order = np.argsort(common)
-    ordered = common[order]
-    schema = pa.schema([(c, pa.int64()) for c in ("shingle", "id", "n", "rest")])
+    schema = pa.schema([pa.field(c, pa.int64(), nullable=False) for c in ("shingle", "id", "n", "rest")])
+    shared = documents.sparkSession.sparkContext.broadcast(counts)  # of a fixed size
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,19 +116,14 @@ def _index(documents: DataFrame, like: Likeness, common: np.ndarray) -> DataFram
             for lo in range(0, len(texts), 2_000):
                 parts = []
                 for s in _sets(texts[lo : lo + 2_000], like.words):
-                    at = np.searchsorted(ordered, s)
-                    late = np.zeros(len(s), dtype=bool)
-                    inside = at < len(ordered)
-                    late[inside] = ordered[at[inside]] == s[inside]
-                    ranked = np.concatenate([s[~late], common[np.sort(order[at[late]])]])
                     size = like.prefix(len(s))
                     row = np.empty((4, size), dtype=np.int64)
-                    row[0] = ranked[:size].view(np.int64)
+                    row[0] = s[np.argsort(shared.value[_group(s)], kind="stable")[:size]].view(np.int64)
                     row[1], row[2], row[3] = _set_id(s).view(np.int64), len(s), len(s) - np.arange(size) + meetings(len(s)) - 1
                     parts.append(row)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts, axis=1)], schema=schema)
 
-    return documents.select("text").mapInArrow(postings, "shingle bigint, id bigint, n bigint, rest bigint")
+    return documents.select("text").mapInArrow(postings, "shingle bigint not null, id bigint not null, n bigint not null, rest bigint not null")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
@@ -197,14 +182,15 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     k = like.words
-    described = stored(documents.mapInArrow(lambda batches: _describe_sets(batches, k), SETS), "sets")
+    columns = "doc_id bigint, n bigint, id bigint, part bigint, count bigint"
+    described = stored(documents.mapInArrow(lambda batches: _describe_sets(batches, k), columns), "sets")
     sets = described.where("n is not null").select("doc_id", "n", "id")
     known = sets.where("doc_id is not null and n > 0")
-    least = sets.count() * COMMON
-    common = described.where("n is null").groupBy("shingle").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    late = np.array([r["shingle"] for r in common.orderBy("count", "shingle").collect()], dtype=np.int64).view(np.uint64)
+    counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
+    for part, count in described.where("part is not null").groupBy("part").agg(F.sum("count")).collect():
+        counts[part] = count
 
-    index = _index(documents.where("doc_id is not null"), like, late).repartition("shingle")
+    index = _index(documents.where("doc_id is not null"), like, counts).repartition("shingle")
     # Whole postings, so that this and the join below read one and the same shuffle.
     posting = F.struct("id", "n", "rest")
     met = index.groupBy("shingle").agg(F.min(posting).alias("low"), F.max(posting).alias("high")).where("low.id != high.id").select("shingle")
