@@ -127,11 +127,12 @@ def _index(documents: DataFrame, like: Likeness, counts: np.ndarray) -> DataFram
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """For pairs of set ids (a, b): their sizes, what they share, and the shingles in which they differ.
+    """For pairs of set ids (a, b): their sizes, what they share, and the shingles that b has added and is missing.
 
-    ``differ`` is null when the sets differ in more shingles than b holds.
+    ``added`` and ``missing`` are null when they number more than b's shingles.
     """
-    schema = pa.schema([(c, pa.int64()) for c in ("a", "b", "n_a", "n_b", "shared")] + [("differ", pa.list_(pa.int64()))])
+    lists = [(c, pa.list_(pa.int64())) for c in ("added", "missing")]
+    schema = pa.schema([(c, pa.int64()) for c in ("a", "b", "n_a", "n_b", "shared")] + lists)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -142,18 +143,20 @@ def _compare(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
                     coded = batch.column(side).dictionary_encode()
                     sets = list(_sets(coded.dictionary.to_pylist(), like.words))
                     sides.append([sets[i] for i in coded.indices.to_pylist()])
-                shared, differ = [], []
+                shared, added, missing = [], [], []
                 for x, y in zip(*sides):
-                    d = np.setxor1d(x, y, assume_unique=True)
-                    shared.append((len(x) + len(y) - len(d)) // 2)
-                    differ.append(d.view(np.int64) if len(d) < len(y) else None)
+                    more, less = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
+                    near = len(more) + len(less) < len(y)
+                    shared.append(len(y) - len(more))
+                    added.append(more.view(np.int64) if near else None)
+                    missing.append(less.view(np.int64) if near else None)
                 sizes = [pa.array([len(s) for s in side], pa.int64()) for side in sides]
-                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *sizes, pa.array(shared, pa.int64()), pa.array(differ, pa.list_(pa.int64()))], schema=schema)
+                yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *sizes, pa.array(shared, pa.int64()), *(pa.array(c, pa.list_(pa.int64())) for c in (added, missing))], schema=schema)
 
     a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compared, "a bigint, b bigint, n_a bigint, n_b bigint, shared bigint, differ array<bigint>")
+    return both.mapInArrow(compared, "a bigint, b bigint, n_a bigint, n_b bigint, shared bigint, added array<bigint>, missing array<bigint>")
 
 
 def _set_texts(documents: DataFrame, sets: DataFrame, ids: DataFrame, like: Likeness) -> DataFrame:
@@ -220,7 +223,7 @@ def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likene
     linked = compared.where(like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
     # Each set's home is the pivot that it differs from least; pivots that are homes are their own.
-    nearest = compared.where("differ is not null").groupBy("b").agg(F.min(F.struct(F.size("differ").alias("d"), F.col("a"))).alias("near")).select("b", F.col("near.a").alias("a"))
+    nearest = compared.where("added is not null").groupBy("b").agg(F.min(F.struct((F.size("added") + F.size("missing")).alias("d"), F.col("a"))).alias("near")).select("b", F.col("near.a").alias("a"))
     homes = nearest.select(F.col("a").alias("id")).distinct()
     near = stored(compared.join(nearest, ["a", "b"]).join(homes.withColumnRenamed("id", "b"), "b", "left_anti"), "near")
     linked = linked.unionByName(_linked_near_pivots(near, like))
@@ -237,17 +240,32 @@ def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likene
 
 
 def _linked_near_pivots(near: DataFrame, like: Likeness) -> DataFrame:
-    """Links between sets of one home that the home itself does not join, from their differences."""
-    member = near.select(
-        "a", F.col("b").alias("id"), F.col("n_b").alias("n"), F.size("differ").alias("d"), like.links(F.col("shared"), F.col("n_a"), F.col("n_b")).alias("joined"), "differ"
-    )
-    tokens = member.withColumn("shingle", F.explode("differ")).drop("differ")
-    apart = tokens.where("not joined").select("a", "shingle", F.col("id").alias("x"), F.col("n").alias("n_x"), F.col("d").alias("d_x"))
-    other = tokens.select("a", "shingle", F.col("id").alias("y"), F.col("n").alias("n_y"), F.col("d").alias("d_y"), "joined")
-    common = apart.join(other, ["a", "shingle"]).where("joined or x < y").groupBy("x", "y", "n_x", "n_y", "d_x", "d_y").agg(F.count("*").alias("common"))
-    differ = F.col("d_x") + F.col("d_y") - F.col("common") * 2
-    shared = (F.col("n_x") + F.col("n_y") - differ) / 2
-    return common.where(like.links(shared, F.col("n_x"), F.col("n_y"))).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    """Links between sets of one home that the home itself does not join, from their differences.
+
+    Let x be such a set and y another.  To link, they must make up for x's distance from the
+    home with differences in common.  Either both have added the same shingle, or
+    missing ones alone suffice, for which y has to be shorter than the home by what x's distance exceeds the limit.
+    """
+    home = near.withColumns({"d": F.size("added") + F.size("missing"), "joined": like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))})
+
+    def side(name: str, shingles: str) -> DataFrame:
+        return home.select(
+            "a", "n_a", F.explode(shingles).alias("shingle"), *[F.col(c).alias(f"{c}_{name}") for c in ("d", "joined")], F.col("b").alias(name), F.col("n_b").alias(f"n_{name}")
+        )
+
+    once = (F.col("x") != F.col("y")) & (F.col("joined_y") | (F.col("x") < F.col("y")))
+    limit = (F.col("n_x") + F.col("n_y")) * (100 - like.percent) / (100 + like.percent)
+    shorter = (F.col("n_a") - F.col("n_y") >= F.col("d_x") - limit) & (F.col("n_a") - F.col("n_x") >= F.col("d_y") - limit)
+    keys = ["a", "n_a", "shingle"]
+    by_added = side("x", "added").where("not joined_x").join(side("y", "added"), keys).where(once)
+    by_missing = side("x", "missing").where("not joined_x").join(side("y", "missing").where("n_y < n_a"), keys).where(once & shorter)
+    pairs = by_added.select("x", "y").union(by_missing.select("x", "y")).distinct()
+
+    x = home.select(F.col("b").alias("x"), F.col("n_b").alias("n_x"), F.col("d").alias("d_x"), F.col("added").alias("added_x"), F.col("missing").alias("missing_x"))
+    y = home.select(F.col("b").alias("y"), F.col("n_b").alias("n_y"), F.col("d").alias("d_y"), F.col("added").alias("added_y"), F.col("missing").alias("missing_y"))
+    common = F.size(F.array_intersect("added_x", "added_y")) + F.size(F.array_intersect("missing_x", "missing_y"))
+    shared = (F.col("n_x") + F.col("n_y") - F.col("d_x") - F.col("d_y") + common * 2) / 2
+    return pairs.join(x, "x").join(y, "y").where(like.links(shared, F.col("n_x"), F.col("n_y"))).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
 def _linked_across(placed: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
