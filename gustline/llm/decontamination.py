@@ -2,8 +2,8 @@
 
 Runs of ``SEED`` words link items to documents.  How often each run of an item
 occurs in the documents is counted over all of them, and in every stretch of
-``STRETCH`` runs of an item the rarest is its seed: a copy that keeps a stretch
-whole always holds one, and common phrases seldom are.  Where a seed meets a
+``STRETCH`` runs of an item the rarest is its seed.  So a copy that keeps six words
+in a row always holds a seed, and common phrases are seldom one.  Where a seed meets a
 document, Smith-Waterman alignment of the words around it with the item's words
 scores the copy, with words replaced, added or left out.
 
@@ -24,7 +24,7 @@ from gustline.llm.hashing import PUNCTUATION, in_slices, shingles, text_words
 from gustline.llm.storage import read_table, stored
 
 SEED = 4
-STRETCH = 8
+STRETCH = 3
 BITS = 26  # the bit map has 2^26 bits, 8 MB
 MISMATCH, GAP = 0.5, 0.5  # taken off for a replaced and for an added or missing word; a word kept counts 1
 SHARE = 0.4  # of an item's words that a copy must score
