@@ -88,18 +88,13 @@ VALID_RANGES_SCHEMA = T.StructType(
     ]
 )
 
-# A valid-ranges table holds one row per measure; anything larger is not one.
-_MAX_RANGE_ROWS = 64
-
-
 def ranges_from_frame(df: DataFrame, default: ValidRanges = DEFAULT_RANGES) -> ValidRanges:
     """Read a valid-ranges table (measure, lower, upper) into literals.
 
-    The table has one row per measure, so only a handful of numbers reach the
-    driver.  Measures missing from the table keep their default range.
+    Only the ranges of the known measures reach the driver.  Measures missing from the table keep their default range.
     """
-    rows = df.select("measure", "lower", "upper").limit(_MAX_RANGE_ROWS + 1).collect()
-    if len(rows) > _MAX_RANGE_ROWS:
-        raise ValueError("valid-ranges table has more rows than measures")
-    found = {r["measure"]: Range(float(r["lower"]), float(r["upper"])) for r in rows if r["measure"] in MEASURES}
+    rows = df.select("measure", "lower", "upper").where(df["measure"].isin(*MEASURES)).distinct().collect()
+    found = {r["measure"]: Range(float(r["lower"]), float(r["upper"])) for r in rows}
+    if len(found) < len(rows):
+        raise ValueError("the valid-ranges table gives a measure two different ranges")
     return ValidRanges(**{m: found.get(m, default.of(m)) for m in MEASURES})

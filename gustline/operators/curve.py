@@ -3,10 +3,11 @@
 The model is an empirical conditional median: clean readings are binned by
 wind speed (0.5 m/s) and direction sector (30 degrees), and each cell keeps
 the median power and a robust spread (1.4826 times the median absolute
-deviation).  Cells with too few readings fall back to the speed bin alone.
+deviation).  Each cell's estimate is drawn towards that of its speed bin, and a
+bin's towards the whole fleet's, by a weight that fades as its readings grow.
 Medians come from ``percentile_approx``, a mergeable sketch, so a cell
 holding a third of all rows is still summarised task by task; the model has
-one row per cell, a size fixed by the binning, and is broadcast when scoring.
+one row per cell and speed bin, a size fixed by the binning.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.model import DEFAULT_RANGES, ValidRanges
-from gustline.operators.joins import broadcast_if_small
+from gustline.operators.joins import materialised
 
 SPEED_BIN = 0.5
 SECTOR_DEGREES = 30
 MAX_SPEED = 30.0
-MIN_CELL_READINGS = 20
+PRIOR_READINGS = 20  # how many readings the wider estimate counts as
 ROBUST_SCALE = 1.4826
 
 
@@ -55,50 +56,77 @@ def _cells(df: DataFrame) -> DataFrame:
 
 
 def _robust(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    med = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_n"), F.percentile_approx("power_output", 0.5, 10_000).alias(f"{prefix}_median")
+    med = materialised(
+        df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_n"), F.percentile_approx("power_output", 0.5, 10_000).alias(f"{prefix}_median")
+        )
     )
-    dev = df.join(broadcast_if_small(med), keys).withColumn("_ad", F.abs(F.col("power_output") - F.col(f"{prefix}_median")))
+    dev = df.join(med, keys).withColumn("_ad", F.abs(F.col("power_output") - F.col(f"{prefix}_median")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("_ad", 0.5, 10_000).alias("_mad"))
     return med.join(mad, keys).withColumn(f"{prefix}_spread", F.col("_mad") * F.lit(ROBUST_SCALE)).drop("_mad")
 
 
+def _blend(n: str, own: str, wider: str) -> Column:
+    return (F.col(n) * F.col(own) + F.lit(PRIOR_READINGS) * F.col(wider)) / (F.col(n) + F.lit(PRIOR_READINGS))
+
+
 def fit_power_curve(history: DataFrame, ranges: ValidRanges = DEFAULT_RANGES) -> DataFrame:
-    """The learned curve: one row per (speed_bin, sector) with expected power and spread."""
-    rows = _cells(clean_history(history, ranges)).select("speed_bin", "sector", "power_output")
-    cell = _robust(rows, ["speed_bin", "sector"], "cell")
-    speed = _robust(rows, ["speed_bin"], "bin")
-    use_cell = F.col("cell_n") >= F.lit(MIN_CELL_READINGS)
-    return cell.join(speed, "speed_bin").select(
+    """The learned curve: expected power, spread and readings behind them (support).
+
+    One row per (speed_bin, sector), one per speed_bin with a null sector, and
+    one for the fleet with both null, for readings that the history has no cell for.
+    """
+    rows = _cells(clean_history(history, ranges)).select(F.lit(0).alias("fleet"), "speed_bin", "sector", "power_output")
+    fleet = _robust(rows, ["fleet"], "fleet")
+    speed = materialised(
+        _robust(rows, ["fleet", "speed_bin"], "bin").join(fleet, "fleet").select(
+            "speed_bin",
+            _blend("bin_n", "bin_median", "fleet_median").alias("bin_median"),
+            _blend("bin_n", "bin_spread", "fleet_spread").alias("bin_spread"),
+            "bin_n",
+        )
+    )
+    none = F.lit(None).cast("int")
+    cells = _robust(rows, ["speed_bin", "sector"], "cell").join(speed, "speed_bin").select(
         "speed_bin",
         "sector",
-        F.when(use_cell, F.col("cell_median")).otherwise(F.col("bin_median")).alias("expected_power"),
-        F.when(use_cell, F.col("cell_spread")).otherwise(F.col("bin_spread")).alias("spread"),
-        F.when(use_cell, F.col("cell_n")).otherwise(F.col("bin_n")).alias("support"),
+        _blend("cell_n", "cell_median", "bin_median").alias("expected_power"),
+        _blend("cell_n", "cell_spread", "bin_spread").alias("spread"),
+        F.col("cell_n").alias("support"),
     )
+    bins = speed.select("speed_bin", none.alias("sector"), "bin_median", "bin_spread", "bin_n")
+    whole = fleet.select(none.alias("speed_bin"), none.alias("sector"), "fleet_median", "fleet_spread", "fleet_n")
+    return materialised(cells.union(bins).union(whole))
 
 
 def score(readings: DataFrame, curve: DataFrame) -> DataFrame:
-    """Readings with finite measures and a valid direction, with expected power and residual."""
+    """Readings with finite speed and power and a direction, with expected power, residual and support.
+
+    A reading outside the curve's cells is held against its speed bin, and without that against the fleet.
+    """
     rows = _cells(
         readings.where(_finite("wind_speed") & _finite("power_output") & F.col("wind_direction").isNotNull())
     )
-    return rows.join(broadcast_if_small(curve), ["speed_bin", "sector"]).withColumns(
-        {
-            "residual": F.col("power_output") - F.col("expected_power"),
-            "residual_score": F.when(
-                F.col("spread") > 0, (F.col("power_output") - F.col("expected_power")) / F.col("spread")
-            ),
-        }
+    estimate = F.struct("expected_power", "spread", "support")
+    cells = curve.where("sector is not null").select("speed_bin", "sector", estimate.alias("_cell"))
+    bins = curve.where("sector is null and speed_bin is not null").select("speed_bin", estimate.alias("_bin"))
+    fleet = curve.where("speed_bin is null").first()
+    names = ["expected_power", "spread", "support"]
+    whole = F.struct(*[F.lit(fleet[c] if fleet else None).cast(curve.schema[c].dataType).alias(c) for c in names])
+    found = rows.join(cells, ["speed_bin", "sector"], "left").join(bins, "speed_bin", "left")
+    estimated = found.withColumn("_estimate", F.coalesce("_cell", "_bin", whole)).drop("_cell", "_bin")
+    residual = F.col("power_output") - F.col("expected_power")
+    return (
+        estimated.withColumns({c: F.col(f"_estimate.{c}") for c in names})
+        .drop("_estimate")
+        .withColumns({"residual": residual, "residual_score": F.when(F.col("spread") > 0, residual / F.col("spread"))})
     )
 
 
-def underperforming(readings: DataFrame, curve: DataFrame, threshold: float = 3.0, min_support: int = MIN_CELL_READINGS) -> DataFrame:
-    """Readings producing more than ``threshold`` robust spreads below the learned curve."""
+def underperforming(readings: DataFrame, curve: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Readings producing more than ``threshold`` robust spreads below the learned curve, with its support there."""
     scored = score(readings, curve)
-    return scored.where(
-        (F.col("support") >= F.lit(min_support)) & (F.col("residual_score") < F.lit(-threshold))
-    ).select(
+    return scored.where(F.col("residual_score") < F.lit(-threshold)).select(
         "turbine_id",
         "timestamp",
         "wind_speed",
@@ -107,4 +135,5 @@ def underperforming(readings: DataFrame, curve: DataFrame, threshold: float = 3.
         "expected_power",
         "residual",
         "residual_score",
+        "support",
     )

@@ -1,25 +1,20 @@
-"""Guarded broadcast joins.
+"""Small join sides, written out once so that Spark knows their size.
 
-A broadcast side is shipped whole to every task, so it must be small.  The
-small sides in this package are bounded by construction (one row per
-landing day, per micro-batch delivery or per model cell), and the guard
-below also checks it at run time: the side is cached, counted up to a
-limit, and hinted for broadcast only when it fits; otherwise the join is
-left to a shuffle join.
+A side made by aggregation has no size that the planner can rely on.  Once
+written, it has: Spark then broadcasts it or shuffles both sides by the bytes it
+measures, every join that uses the side reads the same rows, and nothing
+stays cached when the job is over.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, hinted for broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
+from gustline.sources.tables import work_folder
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``limit`` rows, else as a plain join side."""
-    cached = df.cache()
-    if cached.limit(limit + 1).count() <= limit:
-        return F.broadcast(cached)
-    return cached
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back."""
+    path = work_folder(df.sparkSession, "side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gustline.functions.cleaning import cleaned_columns, hours_between, out_of_range, reading_date, seconds_between
 from gustline.functions.time import hour_start, on_day, whole_second
 from gustline.model import DEFAULT_RANGES, LANDED_COLUMNS, MEASURES, ValidRanges
-from gustline.operators.joins import broadcast_if_small
+from gustline.operators.joins import materialised
 from gustline.operators.sequence import with_previous
 
 
@@ -317,7 +317,7 @@ def exact_quantiles(values: DataFrame, probabilities: list[float], accuracy: int
     brackets = parts[0]
     for part in parts[1:]:
         brackets = brackets.unionByName(part)
-    brackets = broadcast_if_small(brackets)
+    brackets = materialised(brackets)
     joined = values.join(brackets, "measure")
     below = joined.groupBy("measure", "q").agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("_below"))
     inside = (

@@ -10,6 +10,7 @@ checkpoint so that the rewrite no longer depends on the files it replaces.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,11 @@ def archive_before(spark: SparkSession, live_path: str, archive_path: str, cutof
     Rows without a date stay live.  A rerun moves nothing twice: archived
     source files are skipped, and rows already removed are no longer live.
     """
-    live = spark.read.parquet(live_path).withColumn("source_file", F.col("_metadata.file_path"))
+    try:
+        live = spark.read.parquet(live_path)
+    except AnalysisException:  # everything was archived before
+        return
+    live = live.withColumn("source_file", F.col("_metadata.file_path"))
     old = F.col(DATE_COLUMN) < F.lit(cutoff)
     moving = live.where(old)
     fresh = moving.join(_archived_sources(spark, archive_path), "source_file", "left_anti")
@@ -44,6 +49,10 @@ def archive_before(spark: SparkSession, live_path: str, archive_path: str, cutof
 
 def tiered(spark: SparkSession, live_path: str, archive_path: str, columns: list[str]) -> DataFrame:
     """Rows of both tables with their tier, 'live' or 'archive'."""
-    live = spark.read.parquet(live_path).select(*columns).withColumn("tier", F.lit("live"))
-    archive = spark.read.parquet(archive_path).select(*columns).withColumn("tier", F.lit("archive"))
-    return live.unionByName(archive)
+    tables = []
+    for path, tier in ((live_path, "live"), (archive_path, "archive")):
+        try:
+            tables.append(spark.read.parquet(path).select(*columns).withColumn("tier", F.lit(tier)))
+        except AnalysisException:  # a table that never got a row has no files to tell its columns
+            continue
+    return reduce(DataFrame.unionByName, tables)

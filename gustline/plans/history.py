@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.model import LANDED_COLUMNS
-from gustline.operators.joins import broadcast_if_small
+from gustline.operators.joins import materialised
 
 
 def landing_watermarks(readings: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def late_rows(readings: DataFrame) -> DataFrame:
     """
     marks = landing_watermarks(readings).select("landing_date", F.col("watermark_before").alias("watermark_date"))
     rows = readings.withColumn("_landing", F.to_date("landed_at"))
-    marks = broadcast_if_small(marks)
+    marks = materialised(marks)
     joined = rows.join(marks, rows["_landing"] == marks["landing_date"], "left")
     d = F.to_date("timestamp")
     reason = (

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from gustline.functions.cleaning import reading_date
 from gustline.model import DEFAULT_RANGES, EXTRACT_COLUMNS, FACT_COLUMNS, KEY_COLUMNS, READING_COLUMNS, ValidRanges
 from gustline.operators.cleaning import clean, shift_days
-from gustline.operators.joins import broadcast_if_small
+from gustline.operators.joins import materialised
 from gustline.plans.history import landing_watermarks
 
 
@@ -62,7 +62,7 @@ def replay_landings(
         marks = marks.where(F.col("_landing") <= F.lit(until))
         readings = readings.where(F.to_date("landed_at") <= F.lit(until))
     rows = readings.withColumn("_landing", F.to_date("landed_at")).withColumn("outputdate", reading_date())
-    rows = rows.join(broadcast_if_small(marks), "_landing")
+    rows = rows.join(materialised(marks), "_landing")
     low = F.date_sub(F.col("_wprev"), lookback_days)
     eligible = rows.where(
         F.col("timestamp").isNotNull()
@@ -86,12 +86,12 @@ def replay_landings(
         )
         template = kept.select(*READING_COLUMNS, "outputdate", F.col("_landing").alias("_from"))
         real = kept
-    g = gaps.alias("g")
+    g = materialised(gaps).alias("g")
     t = template.alias("t")
     on = F.col("t.outputdate") == F.col("g._wprev")
     if lookback_days != 0:
         on = on & (F.col("t._from") < F.col("g._landing"))
-    joined = t.join(broadcast_if_small(g), on).select(*[F.col(f"t.{c}") for c in READING_COLUMNS], "g._landing", "g._gap")
+    joined = t.join(g, on).select(*[F.col(f"t.{c}") for c in READING_COLUMNS], "g._landing", "g._gap")
     copies = _copies(joined, "_gap")
     if lookback_days == 0:
         out = real.unionByName(copies.select(*EXTRACT_COLUMNS, "is_missing"))
@@ -117,7 +117,7 @@ def replay_days(readings: DataFrame, start: dt.date, end: dt.date, ranges: Valid
     days = rows.select("outputdate").distinct()
     nxt = F.lead("outputdate").over(Window.orderBy("outputdate"))
     holes = days.withColumn("_gap", F.datediff(nxt, F.col("outputdate")) - F.lit(1)).where(F.col("_gap") >= 1)
-    template = rows.join(broadcast_if_small(holes), "outputdate").withColumn("_landing", F.lit(None).cast("date"))
+    template = rows.join(materialised(holes), "outputdate").withColumn("_landing", F.lit(None).cast("date"))
     copies = _copies(template, "_gap").select(*EXTRACT_COLUMNS, "is_missing")
     real = rows.withColumn("is_missing", F.lit(False)).select(*EXTRACT_COLUMNS, "is_missing")
     return clean(real.unionByName(copies), ranges).select(*FACT_COLUMNS)

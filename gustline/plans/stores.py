@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gustline.model import FACT_COLUMNS, FACT_SCHEMA
-from gustline.operators.loading import absent_keys, batch_date_range, target_keys_for_dates
+from gustline.operators.loading import absent_keys, batch_dates, target_keys_for_dates
 from gustline.operators.power import anomalies_from_means
 from gustline.sources.tables import clustered, overwrite_parquet
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -37,7 +37,7 @@ class FactTable:
         self.path = path
 
     def read(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path, FACT_SCHEMA).select(*FACT_COLUMNS)
+        return read_or_empty(self.spark, self.path, FACT_SCHEMA).select(*FACT_COLUMNS)
 
     def ensure(self) -> None:
         """Create the folder with the fact schema when it does not exist; existing files stay."""
@@ -52,20 +52,17 @@ class FactTable:
         """Fact rows of one date; a partition filter, so only that folder is read."""
         return self.read().where(F.col("outputdate") == F.lit(day))
 
-    def append_absent(
-        self, batch: DataFrame, first: dt.date | None = None, last: dt.date | None = None
-    ) -> tuple[dt.date | None, dt.date | None]:
-        """Append the rows of a (staged) batch whose key the table lacks; return the batch's date range.
+    def append_absent(self, batch: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+        """Append the rows of a (staged) batch whose key the table lacks; return the batch's first and last date.
 
-        Only the table's keys for the batch's dates (plus undated rows) are
-        read; the range is computed from the batch unless the caller knows it.
+        Of the table, only the keys of the dates that occur in the batch (and
+        undated ones) are read, so one misdated row adds one date, not all
+        between.  New rows are clustered by date: each date gets few files.
         """
-        if first is None or last is None:
-            first, last = batch_date_range(batch)
-        keys = target_keys_for_dates(self.read(), first, last)
-        new = absent_keys(batch, keys).select(*FACT_COLUMNS)
-        new.write.mode("append").partitionBy("outputdate").parquet(self.path)
-        return first, last
+        dates = batch_dates(batch)
+        new = absent_keys(batch, target_keys_for_dates(self.read(), dates)).select(*FACT_COLUMNS)
+        clustered(new, ["outputdate"]).write.mode("append").partitionBy("outputdate").parquet(self.path)
+        return (dates[0], dates[-1]) if dates else (None, None)
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table."""
@@ -104,7 +101,7 @@ class WatermarkStore:
         self.path = path
 
     def log(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path, WATERMARK_SCHEMA)
+        return read_or_empty(self.spark, self.path, WATERMARK_SCHEMA)
 
     def current(self) -> dt.date | None:
         return self.log().agg(F.max("watermark_date")).first()[0]
@@ -186,7 +183,7 @@ class Publication:
         self.anomalies_path = f"{root}/anomalies_wt_power"
 
     def partials(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.partials_path, PARTIALS_SCHEMA)
+        return read_or_empty(self.spark, self.partials_path, PARTIALS_SCHEMA)
 
     def refresh_dates(self, fact: FactTable, ranges: list[tuple[dt.date, dt.date]]) -> None:
         """Recompute the partial aggregates of the dates in ``ranges`` from the fact table."""

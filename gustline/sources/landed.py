@@ -41,6 +41,11 @@ def _uri_path(path: str) -> str:
     return p.rstrip("/")
 
 
+def file_path() -> Column:
+    """The path of the file that a row came from, as it is named on disk; Spark reports it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def read_landed_lines(spark: SparkSession, folders: list[str] | str, root: str | None = None) -> DataFrame:
     """Numbered lines of the ``*.csv`` files directly inside ``folders``.
 
@@ -53,7 +58,7 @@ def read_landed_lines(spark: SparkSession, folders: list[str] | str, root: str |
         spark.read.option("pathGlobFilter", CSV_GLOB)
         .option("recursiveFileLookup", False)
         .text(folders, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_path"), F.col("value"))
+        .select(file_path().alias("_path"), F.col("value"))
     )
     if root is None:
         name = F.col("_path")

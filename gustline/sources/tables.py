@@ -7,10 +7,11 @@ when a partitioned folder is read.
 
 from __future__ import annotations
 
-import os
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.model import (
     DEFAULT_RANGES,
@@ -45,18 +46,15 @@ def ranges_frame(spark: SparkSession, ranges: ValidRanges) -> DataFrame:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's tables, inside the cluster's shared checkpoint folder.
+    """A fresh folder for a job's tables, on storage that all executors share.
 
-    The folder is named after ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory), which a cluster points at shared storage.  Only
-    when neither is set, as in a local session, is a local temporary folder
-    chosen and registered as the checkpoint directory.
+    It lies in the folder named by ``spark.checkpoint.dir`` or the context's
+    checkpoint directory.  When neither is set, the session's warehouse folder
+    takes the tables and the checkpoints.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="gustline-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/gustline/{name}-{uuid.uuid4().hex[:12]}"
 
@@ -93,12 +91,18 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_by: list[str]) ->
 
 
 def overwrite_repartitioned(df: DataFrame, path: str, files: int) -> None:
-    """Replace a Parquet folder with ``files`` data files of similar size.
+    """Replace a Parquet folder with ``files`` data files of equal size, give or take a row.
 
-    Round-robin repartitioning deals the rows evenly over exactly ``files``
-    tasks, each writing one file (a task with no rows writes none).
+    Rows are numbered through all partitions, from the number of rows in each,
+    and dealt in turn.  Fewer rows than files give a file for each row.
     """
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    part = F.shiftright("_place", 33).cast("int")
+    counts = dict(placed.groupBy(part).count().collect())
+    before = list(accumulate((counts.get(i, 0) for i in range(max(counts, default=0) + 1)), initial=0))
+    number = F.col("_place").bitwiseAND(F.lit(2**33 - 1)) + F.element_at(F.array(*map(F.lit, before)), part + 1)
+    dealt = placed.repartitionById(files, F.pmod(number, F.lit(files)).cast("int")).drop("_place")
+    dealt.write.mode("overwrite").parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -165,7 +169,3 @@ def unique_table_name(prefix: str) -> str:
 def local_path(path: str) -> str:
     """A ``file:`` URI or plain path as a local file-system path."""
     return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from gustline.functions.time import ntz
 from gustline.model import LANDED_SCHEMA
-from gustline.operators.joins import broadcast_if_small
+from gustline.operators.joins import materialised
 
 # Lateness limit of the streaming jobs: rows older than the latest timestamp
 # of earlier deliveries minus this many hours are too late.
@@ -129,7 +129,7 @@ def with_marks(batch: DataFrame, previous, kept: Column | None = None) -> tuple[
     prev = ntz(previous)
     marks = deliveries.withColumn("_mark", F.greatest(F.max("_dmax").over(before), prev))
     after = per_delivery.agg(F.greatest(F.max("_dmax"), prev).alias("m")).first()["m"]
-    small = broadcast_if_small(marks.select("landed_at", "_mark"))
+    small = materialised(marks.select("landed_at", "_mark"))
     return batch.join(small, "landed_at"), after, small
 
 

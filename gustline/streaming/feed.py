@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gustline.sources.feed import records
+from gustline.model import READING_SCHEMA
+from gustline.plans.stores import read_or_empty
+from gustline.sources.feed import counting_fetches, records
 from gustline.streaming.common import run_available, write_batch_partition
 
 FEED_PAGES_SCHEMA = T.StructType(
@@ -19,13 +21,16 @@ FEED_PAGES_SCHEMA = T.StructType(
     ]
 )
 RECORD_COLUMNS = ["page_url", "timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output"]
+_VERSION = T.StructType([T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("fetch_id", T.LongType())])
+FETCHES_SCHEMA = T.StructType([T.StructField("page_url", T.StringType()), T.StructField("_v", _VERSION)])
+RECORDS_SCHEMA = T.StructType([*FETCHES_SCHEMA.fields, *READING_SCHEMA.fields])
 
 
 class FeedRecords:
     """Records of each micro-batch's counting fetches, tagged with the fetch that delivered them.
 
     A page fetched again later replaces its earlier records: ``result`` keeps,
-    per page URL, only the records of its latest counting fetch.  Failed and
+    per page URL, only the records of its latest counting fetch, which may hold none.  Failed and
     unparsable fetches are skipped without stopping the stream.
     """
 
@@ -44,12 +49,12 @@ class FeedRecords:
         run_available(stream, f"{self.state}/checkpoint", self.handle)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        counting = batch.where(F.col("status") == 200)
-        latest = counting.groupBy("page_url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_v"))
-        tagged = records(counting).join(latest, "page_url")
-        write_batch_partition(tagged, f"{self.state}/records", batch_id)
+        fetches = counting_fetches(batch).select("page_url", F.col("version").alias("_v"))
+        write_batch_partition(fetches, f"{self.state}/fetches", batch_id)
+        write_batch_partition(records(batch).join(fetches, "page_url"), f"{self.state}/records", batch_id)
 
     def result(self) -> DataFrame:
-        saved = self.spark.read.parquet(f"{self.state}/records")
-        newest = saved.groupBy("page_url").agg(F.max("_v").alias("_v"))
+        fetches = read_or_empty(self.spark, f"{self.state}/fetches", FETCHES_SCHEMA)
+        saved = read_or_empty(self.spark, f"{self.state}/records", RECORDS_SCHEMA)
+        newest = fetches.groupBy("page_url").agg(F.max("_v").alias("_v"))
         return saved.join(newest, ["page_url", "_v"]).select(*RECORD_COLUMNS)

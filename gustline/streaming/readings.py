@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gustline.functions.cleaning import clamp
 from gustline.functions.time import hour_start, ntz
-from gustline.model import DEFAULT_RANGES, FACT_COLUMNS, KEY_COLUMNS, LANDED_COLUMNS, ValidRanges
+from gustline.model import DEFAULT_RANGES, FACT_COLUMNS, KEY_COLUMNS, LANDED_COLUMNS, LANDED_SCHEMA, ValidRanges
 from gustline.operators.cleaning import to_fact
 from gustline.operators.loading import absent_keys
 from gustline.operators.power import anomalies_from_means
-from gustline.plans.stores import FactTable
+from gustline.plans.stores import FactTable, read_or_empty
 from gustline.streaming.common import (
     LATENESS_HOURS,
     BatchLog,
@@ -166,7 +167,10 @@ class DedupeReadings(LatenessJob):
         self.log.record(batch_id, mark)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/passed").select(*LANDED_COLUMNS)
+        return read_or_empty(self.spark, f"{self.state}/passed", LANDED_SCHEMA).select(*LANDED_COLUMNS)
+
+
+QUARANTINE_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 class LateRowQuarantine(LatenessJob):
@@ -189,7 +193,7 @@ class LateRowQuarantine(LatenessJob):
         self.log.record(batch_id, mark)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/quarantine").select(*LANDED_COLUMNS, "reason")
+        return read_or_empty(self.spark, f"{self.state}/quarantine", QUARANTINE_SCHEMA).select(*LANDED_COLUMNS, "reason")
 
 
 class InsertOnlyLoad(StreamJob):

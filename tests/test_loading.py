@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from gustline.operators.cleaning import to_fact
@@ -40,35 +42,42 @@ def test_null_keys_match_null_safely(spark, tmp_folder):
 
 def test_anti_join_reads_only_batch_dates(spark, tmp_folder):
     from gustline.operators.loading import target_keys_for_dates
-    import datetime as dt
-
     fact = FactTable(spark, f"{tmp_folder}/wtdata")
     fact.ensure()
-    keys = target_keys_for_dates(fact.read(), dt.date(2025, 3, 1), dt.date(2025, 3, 2))
+    keys = target_keys_for_dates(fact.read(), [dt.date(2025, 3, 1), dt.date(2025, 3, 2)])
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "outputdate" in plan
     assert keys.where(F.col("outputdate").isNull()).count() == 0
 
 
-def test_broadcast_hint_only_for_sides_within_the_limit(spark):
-    from gustline.operators.joins import broadcast_if_small
+def test_materialised_side_is_planned_by_its_written_size(spark):
+    from gustline.operators.joins import materialised
 
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    hinted = big.join(broadcast_if_small(small, limit=10), "k")
-    plain = big.join(broadcast_if_small(small, limit=5), "k")
-    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().sparkPlan().toString()
-    assert hinted.count() == plain.count() == 10
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in big.join(broadcast_if_small(small, limit=5), "k")._jdf.queryExecution().sparkPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    side = materialised(spark.range(10).groupBy("id").count())
+    joined = spark.range(100).join(side, "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+    assert joined.count() == 10
 
 
-def test_archive_moves_old_rows_once_and_keeps_undated_rows_live(spark, tmp_folder):
-    import datetime as dt
+def test_append_reads_only_the_dates_of_the_batch(spark):
+    from gustline.operators.loading import batch_dates
+
+    batch = spark.createDataFrame([(dt.date(1970, 1, 1),), (dt.date(2025, 3, 2),), (None,), (dt.date(2025, 3, 2),)], "outputdate date")
+    assert batch_dates(batch) == [dt.date(1970, 1, 1), dt.date(2025, 3, 2)]
+
 
+def test_archiving_with_nothing_or_everything_old(spark, tmp_folder):
+    from gustline.plans.archive import archive_before, tiered
+
+    rows = spark.createDataFrame([(1, dt.date(2025, 3, 1)), (2, dt.date(2025, 3, 2))], "n int, outputdate date")
+    rows.write.partitionBy("outputdate").parquet(f"{tmp_folder}/live")
+    for cutoff, tier in ((dt.date(2025, 1, 1), "live"), (dt.date(2026, 1, 1), "archive"), (dt.date(2026, 1, 1), "archive")):
+        archive_before(spark, f"{tmp_folder}/live", f"{tmp_folder}/archive", cutoff)
+        found = tiered(spark, f"{tmp_folder}/live", f"{tmp_folder}/archive", ["n"]).collect()
+        assert sorted((r["n"], r["tier"]) for r in found) == [(1, tier), (2, tier)]
+
+
+def test_archive_moves_old_rows_once_and_keeps_undated_rows_live(spark, tmp_folder):
     from gustline.model import LANDED_COLUMNS
     from gustline.plans.archive import archive_before, tiered
     from gustline.sources.tables import overwrite_partitioned

@@ -149,3 +149,25 @@ def test_typed_and_inferred_scans_of_a_landed_folder(spark, tmp_folder):
     types = dict((f.name, f.dataType.simpleString()) for f in inferred.schema.fields)
     assert types["turbine_id"] == "int" and types["wind_direction"] == "int" and types["wind_speed"] == "string"
     assert inferred.count() == 2
+
+
+def test_repartitioned_write_gives_exactly_the_files_asked_for(spark, tmp_folder):
+    import glob
+
+    from gustline.sources.tables import overwrite_repartitioned
+
+    for rows, files in ((16, 16), (20, 16), (3, 8)):
+        path = f"{tmp_folder}/r{rows}"
+        overwrite_repartitioned(spark.range(0, rows, 1, 4), path, files)
+        assert len(glob.glob(f"{path}/part-*")) == min(rows, files)
+        assert spark.read.parquet(path).count() == rows
+
+
+def test_landed_file_keeps_its_name(spark, tmp_folder):
+    from gustline.sources.landed import read_landed_lines
+
+    for name in ("a b.csv", "c+d%20.csv"):
+        with open(f"{tmp_folder}/{name}", "w") as f:
+            f.write("x")
+    names = {r["file_name"] for r in read_landed_lines(spark, tmp_folder, tmp_folder).collect()}
+    assert names == {"a b.csv", "c+d%20.csv"}

@@ -94,3 +94,18 @@ def test_hourly_power_emits_closed_hours_once_with_final_values(spark, tmp_folde
         assert final[r["hour_start"]] == (r["readings"], r["avg_power"])
     # 2025-03-02 23:00 arrived too late in delivery 4 and never counts
     assert ts("2025-03-02 23:00:00") not in final
+
+
+def test_empty_later_fetch_removes_a_pages_records(spark, tmp_folder):
+    import datetime as dt
+
+    from gustline.streaming.feed import FEED_PAGES_SCHEMA, FeedRecords
+
+    # Made-up feed responses.
+    full = '{"info":{},"results":[{"timestamp":"2025-03-01T00:00:00","turbine_id":1}]}'
+    job = FeedRecords(spark, f"{tmp_folder}/pages", f"{tmp_folder}/state", files_per_batch=1)
+    for i, (body, left) in enumerate([(full, 1), ('{"info":{},"results":[]}', 0)]):
+        row = (i, "http://feed.example/1", dt.datetime(2025, 3, 1, i), 200, body)
+        spark.createDataFrame([row], FEED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/pages")
+        job.run()
+        assert job.result().count() == left
