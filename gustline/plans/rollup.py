@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from gustline.functions.time import on_day
 from gustline.model import DEFAULT_RANGES, ValidRanges
 from gustline.operators.power import with_cleaned_power
-from gustline.plans.stores import _read_or_empty, merge_partials, partial_power
+from gustline.plans.stores import read_or_empty, merge_partials, partial_power
 
 ROLLUP_SCHEMA = T.StructType(
     [
@@ -54,7 +54,7 @@ class PowerRollup:
         self.fold(readings.where(on_day(landing, "landed_at")))
 
     def stats(self) -> DataFrame:
-        merged = merge_partials(_read_or_empty(self.spark, self.path, ROLLUP_SCHEMA))
+        merged = merge_partials(read_or_empty(self.spark, self.path, ROLLUP_SCHEMA))
         return merged.select(
             "turbine_id",
             "po_count",
