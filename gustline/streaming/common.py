@@ -69,17 +69,6 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def latest_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state written by the latest micro-batch before ``batch_id`` (a ``batch_id`` partition)."""
-    df = read_or_none(spark, path)
-    if df is None:
-        return None
-    last = df.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
-
 BATCH_LOG_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType(), False), T.StructField("mark", T.TimestampNTZType(), True)]
 )

@@ -8,7 +8,7 @@ checkpoint.  ``result`` reads the job's current output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,6 @@ from gustline.streaming.common import (
     delivery_stream,
     first_delivery_only,
     kept_for_mark,
-    latest_state,
-    read_or_none,
     run_available,
     too_late,
     with_marks,
@@ -79,19 +77,32 @@ class LatenessJob(StreamJob):
         self.lateness_hours = lateness_hours
         self.log = BatchLog(spark, f"{self.state}/marks")
 
-    def marked(self, batch: DataFrame, batch_id: int):
-        rows, mark, cached = with_marks(batch, self.log.mark_before(batch_id))
+    def marked(self, batch: DataFrame, previous):
+        """The batch with each row's mark, and the mark after the batch; ``previous`` is the mark before it."""
+        rows, mark, cached = with_marks(batch, previous)
         self._cached.append(cached)
         return rows, mark
 
 
+HOURS_SCHEMA = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("p_sum", T.DoubleType()),
+        T.StructField("p_n", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 class HourlyFleetPower(LatenessJob):
     """Hourly event-time windows of fleet power, dropping rows that arrive too late.
 
     Each micro-batch adds per-hour partial sums of its accepted rows.  An hour
     is emitted to ``hours_final`` once no later row can fall into it (its end
-    is at or before the mark minus the lateness limit); ``result`` merges all
-    partials, emitted or not.
+    is at or before the mark minus the lateness limit).  Each micro-batch merges only the
+    hours that close between the mark before it and the mark after it, so
+    none is emitted twice; ``result`` merges all partials, emitted or not.
     """
 
     def __init__(self, spark, source, state, ranges: ValidRanges = DEFAULT_RANGES, **kw):
@@ -99,7 +110,8 @@ class HourlyFleetPower(LatenessJob):
         self.ranges = ranges
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        marked, mark = self.marked(batch, batch_id)
+        previous = self.log.mark_before(batch_id)
+        marked, mark = self.marked(batch, previous)
         accepted = marked.where(kept_for_mark() & ~too_late(F.col("_mark"), self.lateness_hours))
         r = self.ranges.power_output
         partial = (
@@ -110,15 +122,20 @@ class HourlyFleetPower(LatenessJob):
         )
         write_batch_partition(partial, f"{self.state}/partials", batch_id)
         if mark is not None:
-            limit = ntz(mark) - F.make_dt_interval(hours=F.lit(self.lateness_hours))
-            merged = self._merge(self.spark.read.parquet(f"{self.state}/partials"))
-            closed = merged.where(F.col("hour_start") + F.make_dt_interval(hours=F.lit(1)) <= limit)
-            done = read_or_none(self.spark, f"{self.state}/hours_final")
-            if done is not None:
-                closed = closed.join(done.where(F.col("batch_id") < batch_id).select("hour_start"), "hour_start", "left_anti")
-            write_batch_partition(closed.checkpoint(), f"{self.state}/hours_final", batch_id)
+            closing = F.col("hour_start") <= self._last_closed(mark)
+            if previous is not None:
+                closing &= F.col("hour_start") > self._last_closed(previous)
+            partials = self._partials().where(F.col("batch_id") <= batch_id).where(closing)
+            write_batch_partition(self._merge(partials), f"{self.state}/hours_final", batch_id)
         self.log.record(batch_id, mark)
 
+    def _last_closed(self, mark) -> Column:
+        """The latest time at which an hour may start to be closed at a mark."""
+        return ntz(mark) - F.make_dt_interval(hours=F.lit(self.lateness_hours + 1))
+
+    def _partials(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.state}/partials", HOURS_SCHEMA)
+
     @staticmethod
     def _merge(partials: DataFrame) -> DataFrame:
         agg = partials.groupBy("hour_start").agg(
@@ -129,19 +146,23 @@ class HourlyFleetPower(LatenessJob):
         )
 
     def result(self) -> DataFrame:
-        return self._merge(self.spark.read.parquet(f"{self.state}/partials"))
+        return self._merge(self._partials())
+
+
+PASSED_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
 class DedupeReadings(LatenessJob):
     """Pass each reading key once: the first delivery holding it wins, too-late rows are dropped.
 
-    The state is the set of keys already passed that are still within the
-    lateness limit; older keys are forgotten, because a row that old is
-    dropped as too late anyway.
+    Keys passed before are looked up in the job's own output, as far back as
+    the lateness limit reaches; an older row is dropped as too late anyway.
+    So the job keeps no state besides its output and the mark.
     """
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        marked, mark = self.marked(batch, batch_id)
+        previous = self.log.mark_before(batch_id)
+        marked, mark = self.marked(batch, previous)
         candidates = marked.where(kept_for_mark() & ~too_late(F.col("_mark"), self.lateness_hours))
         firsts = first_delivery_only(candidates, KEY_COLUMNS)
         best = F.struct("file_name", "power_output", "wind_speed", "wind_direction", "landed_at")
@@ -153,17 +174,10 @@ class DedupeReadings(LatenessJob):
             "_b.file_name",
             "_b.landed_at",
         )
-        seen = latest_state(self.spark, f"{self.state}/seen", batch_id)
-        if seen is not None:
-            one = absent_keys(one, seen.select(*KEY_COLUMNS))
-        passed = one.select(*LANDED_COLUMNS)
-        write_batch_partition(passed, f"{self.state}/passed", batch_id)
-        keys = passed.select(*KEY_COLUMNS)
-        if seen is not None:
-            keys = keys.unionByName(seen.select(*KEY_COLUMNS))
-        if mark is not None:
-            keys = keys.where(~too_late(ntz(mark), self.lateness_hours))
-        write_batch_partition(keys.checkpoint(), f"{self.state}/seen", batch_id)
+        passed = read_or_empty(self.spark, f"{self.state}/passed", PASSED_SCHEMA).where(F.col("batch_id") < batch_id)
+        if previous is not None:
+            passed = passed.where(~too_late(ntz(previous), self.lateness_hours))
+        write_batch_partition(absent_keys(one, passed).select(*LANDED_COLUMNS), f"{self.state}/passed", batch_id)
         self.log.record(batch_id, mark)
 
     def result(self) -> DataFrame:
@@ -180,7 +194,7 @@ class LateRowQuarantine(LatenessJob):
     """
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        marked, mark = self.marked(batch, batch_id)
+        marked, mark = self.marked(batch, self.log.mark_before(batch_id))
         reason = (
             F.when(F.col("timestamp").isNull(), F.lit("no_timestamp"))
             .when(F.col("timestamp") > F.col("landed_at"), F.lit("clock_fault"))
@@ -220,13 +234,23 @@ class InsertOnlyLoad(StreamJob):
         return self.fact.read().select(*FACT_COLUMNS)
 
 
+ACTIVE_HOURS_SCHEMA = T.StructType(
+    [
+        T.StructField("turbine_id", T.LongType()),
+        T.StructField("session_start", T.TimestampNTZType()),
+        T.StructField("session_end", T.TimestampNTZType()),
+        T.StructField("readings", T.LongType()),
+    ]
+)
+
+
 class OutageSessions(StreamJob):
     """Per-turbine activity sessions separated by silences longer than a gap.
 
-    The state is the session table.  Each micro-batch offers its readings as
-    short sessions, one per turbine and clock hour (readings within an hour
-    are closer than any gap of an hour or more); sessions of a turbine are
-    then merged where one starts no later than ``gap`` after everything
+    Each micro-batch appends its readings as short sessions, one per turbine
+    and clock hour (readings within an hour are closer than any gap of an hour
+    or more), and leaves earlier ones as they are.  ``result`` merges a turbine's
+    short sessions where one starts no later than ``gap`` after everything
     before it ended (gaps-and-islands over session intervals, per turbine).
     """
 
@@ -237,8 +261,6 @@ class OutageSessions(StreamJob):
         self.start, self.end, self.gap_hours = start, end, gap_hours
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
         d = F.to_date("timestamp")
         rows = batch.where(F.col("turbine_id").isNotNull() & d.between(F.lit(self.start), F.lit(self.end)))
         points = rows.groupBy("turbine_id", hour_start("timestamp").alias("_hour")).agg(
@@ -246,9 +268,10 @@ class OutageSessions(StreamJob):
             F.max("timestamp").alias("session_end"),
             F.count(F.lit(1)).alias("readings"),
         ).drop("_hour")
-        prev = latest_state(self.spark, f"{self.state}/sessions", batch_id)
-        if prev is not None:
-            points = points.unionByName(prev)
+        write_batch_partition(points, f"{self.state}/hours", batch_id)
+
+    def result(self) -> DataFrame:
+        points = read_or_empty(self.spark, f"{self.state}/hours", ACTIVE_HOURS_SCHEMA)
         w = Window.partitionBy("turbine_id").orderBy("session_start", "session_end").rowsBetween(
             Window.unboundedPreceding, -1
         )
@@ -259,7 +282,7 @@ class OutageSessions(StreamJob):
                 Window.unboundedPreceding, Window.currentRow
             )
         )
-        merged = (
+        return (
             points.withColumn("_island", island)
             .groupBy("turbine_id", "_island")
             .agg(
@@ -269,12 +292,6 @@ class OutageSessions(StreamJob):
             )
             .drop("_island")
         )
-        write_batch_partition(merged.checkpoint(), f"{self.state}/sessions", batch_id)
-
-    def result(self) -> DataFrame:
-        s = self.spark.read.parquet(f"{self.state}/sessions")
-        latest = s.agg(F.max("batch_id")).first()[0]
-        return s.where(F.col("batch_id") == latest).select("turbine_id", "session_start", "session_end", "readings")
 
 
 class RunningStats(StreamJob):
