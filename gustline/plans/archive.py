@@ -2,9 +2,9 @@
 
 Both tables are Parquet folders partitioned by reading date.  The archive
 records, for every row, the live file it came from, which makes a rerun
-safe: rows from files already archived are not appended again.  The live
-table is then rewritten with the remaining rows, taken from a reliable
-checkpoint so that the rewrite no longer depends on the files it replaces.
+safe: rows from files already archived are not appended again.  Only then are
+the live table's old dates emptied, one by one; later dates are not touched.  A stop
+at any point loses nothing, and the next run finishes the rest.
 """
 
 from __future__ import annotations
@@ -34,17 +34,14 @@ def archive_before(spark: SparkSession, live_path: str, archive_path: str, cutof
     """
     try:
         live = spark.read.parquet(live_path)
-    except AnalysisException:  # everything was archived before
+    except AnalysisException:  # the table never got a row
         return
-    live = live.withColumn("source_file", F.col("_metadata.file_path"))
-    old = F.col(DATE_COLUMN) < F.lit(cutoff)
-    moving = live.where(old)
+    moving = live.withColumn("source_file", F.col("_metadata.file_path")).where(F.col(DATE_COLUMN) < F.lit(cutoff))
     fresh = moving.join(_archived_sources(spark, archive_path), "source_file", "left_anti")
     fresh.write.mode("append").partitionBy(DATE_COLUMN).parquet(archive_path)
-    remaining = live.where(~F.coalesce(old, F.lit(False))).drop("source_file").checkpoint()
-    remaining.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DATE_COLUMN).parquet(
-        live_path
-    )
+    nothing = spark.createDataFrame([], live.drop(DATE_COLUMN).schema)
+    for (day,) in moving.select(DATE_COLUMN).distinct().collect():  # one value a day
+        nothing.write.mode("overwrite").parquet(f"{live_path}/{DATE_COLUMN}={day}")
 
 
 def tiered(spark: SparkSession, live_path: str, archive_path: str, columns: list[str]) -> DataFrame:
