@@ -229,14 +229,13 @@ def validate_reading_batch(spark: SparkSession, folder: str, watermark: dt.date
 def clamp_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with its date and cleaned measures recomputed from the current valid ranges.
 
-    The result is written as the new fact table content and read back.
+    The fact table is first stored as cleaned by the default ranges; the dates on
+    which the current ranges give other values are then rewritten.
     """
-    readings = inputs.readings(spark, folder)
-    cleaned = cleaning.clean(readings.withColumn("outputdate", F.to_date("timestamp")), inputs.ranges(spark, folder))
-    cols = EXTRACT_COLUMNS + ["wind_speed_cleaned", "wind_direction_cleaned", "power_output_cleaned"]
-    path = work_folder(spark, "cleaned")
-    overwrite_parquet(cleaned.select(*cols), path)
-    return read_back(spark, path, cols)
+    fact = FactTable(spark, f"{work_folder(spark, 'cleaned')}/wtdata")
+    fact.replace(cleaning.to_fact(inputs.readings(spark, folder), is_missing=False))
+    fact.reclean(inputs.ranges(spark, folder))
+    return fact.read().select(*EXTRACT_COLUMNS, "wind_speed_cleaned", "wind_direction_cleaned", "power_output_cleaned")
 
 
 def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,11 +305,15 @@ def lookback_late_rows(spark: SparkSession, folder: str, lookback_days: int = 7)
 def incremental_power_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-turbine power statistics kept as per-landing partial aggregates.
 
-    A daily run folds in one landing (``PowerRollup.fold_landing``); catching
-    up on many landings folds them in one write, which produces exactly the
-    partitions that folding them one by one would.
+    The landings before the newest are folded in one write, which gives the same
+    partitions as one by one.  The newest is then folded in as a daily run does
+    it, reading that landing and the stored aggregates only.
     """
     readings = inputs.readings(spark, folder)
     rollup = PowerRollup(spark, work_folder(spark, "power_rollup"), inputs.ranges(spark, folder))
-    rollup.fold(readings)
+    newest = landing_dates(readings)[-1:]
+    earlier = [~F.coalesce(on_day(day, "landed_at"), F.lit(False)) for day in newest]
+    rollup.fold(readings.where(earlier[0]) if earlier else readings)
+    for day in newest:
+        rollup.fold_landing(readings, day)
     return rollup.stats()

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gustline.model import FACT_COLUMNS, FACT_SCHEMA
+from gustline.model import FACT_COLUMNS, FACT_SCHEMA, ValidRanges
+from gustline.operators.cleaning import clean
+from gustline.operators.joins import materialised
 from gustline.operators.loading import absent_keys, batch_dates, target_keys_for_dates
 from gustline.operators.power import anomalies_from_means
-from gustline.sources.tables import clustered, overwrite_parquet
+from gustline.sources.tables import clustered, overwrite_parquet, work_folder
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -64,6 +66,31 @@ class FactTable:
         clustered(new, ["outputdate"]).write.mode("append").partitionBy("outputdate").parquet(self.path)
         return (dates[0], dates[-1]) if dates else (None, None)
 
+    def reclean(self, ranges: ValidRanges) -> None:
+        """Recompute the cleaned columns after the valid ranges changed.
+
+        Only dates on which a value changes are rewritten, from a copy in the
+        shared work folder, and each date is replaced as a whole.  A rerun
+        after a stop finds the dates that are still to do.
+        """
+        stored = self.read()
+        cleaned = [c for c in FACT_COLUMNS if c.endswith("_cleaned")]
+        before = stored.withColumns({f"{c}_before": F.col(c) for c in cleaned})
+        after = clean(before, ranges)
+        moved = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"{c}_before")) for c in cleaned])
+        dates = materialised(after.where(moved).select(F.col("outputdate").alias("changed")).distinct())
+        fresh = after.join(dates, F.col("outputdate").eqNullSafe(F.col("changed")), "left_semi").select(*FACT_COLUMNS)
+        copy = work_folder(self.spark, "recleaned")
+        overwrite_parquet(fresh, copy)
+        rows = self.spark.read.schema(FACT_SCHEMA).parquet(copy).select(*FACT_COLUMNS)
+        (
+            clustered(rows, ["outputdate"])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("outputdate")
+            .parquet(self.path)
+        )
+
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table."""
         (
@@ -81,7 +108,8 @@ WATERMARK_SCHEMA = T.StructType(
         T.StructField("landing_date", T.DateType(), True),
         T.StructField("first_date", T.DateType(), True),
         T.StructField("last_date", T.DateType(), True),
-        T.StructField("published_through", T.DateType(), True),
+        T.StructField("entry", T.LongType(), True),
+        T.StructField("published_entry", T.LongType(), True),
     ]
 )
 
@@ -91,9 +119,10 @@ class WatermarkStore:
 
     The current watermark is the latest date in the log; an empty or missing
     log means a first run.  Appending a row is the commit point of a landing;
-    the row also records the reading dates the landing loaded and the last
-    landing whose publication had completed, so that publications can catch
-    up on every date loaded since they last ran.
+    the row also records the reading dates the landing loaded, its own number
+    in the log and the last entry whose publication had completed, so that
+    publications can catch up on every date loaded since they last ran,
+    in whatever order days are loaded.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -112,29 +141,28 @@ class WatermarkStore:
         landing: dt.date | None = None,
         first: dt.date | None = None,
         last: dt.date | None = None,
-        published_through: dt.date | None = None,
+        entry: int | None = None,
+        published_entry: int | None = None,
     ) -> None:
-        values = [watermark, landing, first, last, published_through]
+        values = [watermark, landing, first, last, entry, published_entry]
         row = self.spark.range(1).select(
-            *[F.lit(v).cast("date").alias(f.name) for v, f in zip(values, WATERMARK_SCHEMA.fields)]
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, WATERMARK_SCHEMA.fields)]
         )
         row.write.mode("append").parquet(self.path)
 
-    def state(self) -> tuple[dt.date | None, dt.date | None]:
-        """The current watermark and the last landing known to be published (one small aggregate)."""
-        row = self.log().agg(F.max("watermark_date"), F.max("published_through")).first()
-        return row[0], row[1]
+    def state(self) -> tuple[dt.date | None, int, int]:
+        """The current watermark, the last entry's number and that of the last one known to be published."""
+        row = self.log().agg(F.max("watermark_date"), F.max("entry"), F.max("published_entry")).first()
+        return row[0], row[1] or 0, row[2] or 0
 
-    def loaded_after(self, landing: dt.date | None) -> list[tuple[dt.date, dt.date]]:
-        """Date ranges loaded by landings after ``landing`` (all when None): a few rows at most."""
-        log = self.log().where(F.col("first_date").isNotNull())
-        if landing is not None:
-            log = log.where(F.col("landing_date") > F.lit(landing))
+    def loaded_after(self, entry: int) -> list[tuple[dt.date, dt.date]]:
+        """Date ranges loaded by later entries than this one: a few rows at most."""
+        log = self.log().where(F.col("first_date").isNotNull() & (F.col("entry") > entry))
         return [(r["first_date"], r["last_date"]) for r in log.select("first_date", "last_date").distinct().collect()]
 
     def reset(self, watermark: dt.date | None, landing: dt.date | None = None) -> None:
         """Replace the log, e.g. after a full refresh."""
-        rows = [] if watermark is None else [(watermark, landing, None, None, None)]
+        rows = [] if watermark is None else [(watermark, landing, None, None, None, None)]
         self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.path)
 
 

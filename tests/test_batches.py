@@ -1,6 +1,7 @@
 """The daily batch runner against its closed-form replays, on small made-up landings."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from gustline.operators.cleaning import to_fact
 from gustline.plans.batches import BatchRun, landing_dates, landing_rows
 from gustline.plans.history import late_rows, watermark_after_each_landing
 from gustline.plans.replay import replay_days, replay_landings
-from tests.helpers import canon, readings
+from tests.helpers import canon, raw, readings
 
 
 def _landings(spark):
@@ -148,6 +149,34 @@ def test_publications_heal_after_a_stop_between_watermark_and_publish(spark, tmp
     assert canon(resumed.publication.stats().collect()) == canon(expected.collect())
 
 
+def test_publications_heal_after_a_stopped_backfill_of_earlier_days(spark, tmp_folder):
+    df = _landings(spark)
+    late, early = dt.date(2025, 3, 8), dt.date(2025, 3, 1)
+    BatchRun(spark, tmp_folder, lookback_days=30).run_days(df, late, late)
+    stopped = BatchRun(spark, tmp_folder, lookback_days=30)
+    staged = stopped.stage(df.where(F.to_date("timestamp") == F.lit(early)))
+    stopped.append(staged)
+    stopped.advance(staged, early)
+    resumed = BatchRun(spark, tmp_folder, lookback_days=30)
+    resumed.publish(None)
+    # Turbine 1 read 9.0 on the early day, cleaned to 4.5; the late day alone has 2.0.
+    assert {r["turbine_id"]: r["max_power"] for r in resumed.publication.stats().collect()} == {1: 4.5, 2: 4.0}
+
+
+def test_reclean_rewrites_only_dates_whose_values_change(spark, tmp_folder):
+    from gustline.model import ranges_from_frame
+    from gustline.plans.stores import FactTable
+
+    fact = FactTable(spark, f"{tmp_folder}/wtdata")
+    rows = [("2025-03-01 00:00:00", 1, 10.0, 5, 4.2), ("2025-03-02 00:00:00", 1, 10.0, 5, 2.0), (None, 1, 10.0, 5, 4.4)]
+    fact.replace(to_fact(raw(spark, rows), is_missing=False))
+    kept = sorted(Path(tmp_folder, "wtdata", "outputdate=2025-03-02").glob("*.parquet"))
+    bounds = [("wind_speed", 9.0, 15.0, ""), ("wind_direction", 0.0, 359.0, ""), ("power_output", 1.5, 4.0, "")]
+    fact.reclean(ranges_from_frame(spark.createDataFrame(bounds, "measure string, lower double, upper double, unit string")))
+    assert sorted(r["power_output_cleaned"] for r in fact.read().collect()) == [2.0, 4.0, 4.0]
+    assert kept and all(path.exists() for path in kept)
+
+
 def test_lookback_replay_equals_runner_on_the_small_tables(spark, small_folder, tmp_folder):
     from gustline.jobs import inputs
 

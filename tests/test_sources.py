@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -171,3 +172,22 @@ def test_landed_file_keeps_its_name(spark, tmp_folder):
             f.write("x")
     names = {r["file_name"] for r in read_landed_lines(spark, tmp_folder, tmp_folder).collect()}
     assert names == {"a b.csv", "c+d%20.csv"}
+
+
+def test_landed_files_become_named_tables_and_a_second_run_adds_new_days_only(spark, tmp_folder):
+    from gustline.jobs.landed import TableNames, load_landed
+    from gustline.sources.tables import unique_table_name
+
+    names = TableNames(*(unique_table_name(n) for n in ("fact", "stats", "anomalies")))
+    incoming = Path(tmp_folder) / "in"
+    incoming.mkdir()
+
+    def load(file, *lines):
+        (incoming / file).write_text("\n".join(["header", *lines]))
+        load_landed(spark, str(incoming), f"{tmp_folder}/run", names)
+        return spark.table(names.fact).groupBy("outputdate", "is_missing").count().orderBy("outputdate").collect()
+
+    assert [tuple(r)[1:] for r in load("a.csv", "2025-03-01 00:00:00,1,10,5,2.0", "2099-12-31 23:00:00,1,10,5,2.0")] == [(False, 1)]
+    days = load("b.csv", "2025-03-03 00:00:00,1,10,5,4.0", "2025-03-01 05:00:00,1,10,5,3.0")
+    assert [(r["outputdate"].day, r["is_missing"], r["count"]) for r in days] == [(1, False, 1), (2, True, 1), (3, False, 1)]
+    assert spark.table(names.stats).first()["max_power"] == 4.0 and spark.table(names.anomalies).count() == 1
