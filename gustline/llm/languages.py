@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.storage import read_table
+from gustline.llm.storage import read_table, stored
 
 BITS = 14
 BUCKETS = 1 << BITS
@@ -110,7 +110,8 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     number a language, reach the caller.
     """
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = usable.groupBy("lang").count()
+    # Written first: Spark then sees how small it is, and the texts are not shuffled by language.
+    sizes = stored(usable.groupBy("lang").count(), "language-sizes")
     # The hash spreads texts evenly over the unit interval, so its first part is a sample of known size.
     picked = usable.join(sizes, "lang").where((F.xxhash64("text") / F.lit(2.0**64) + 0.5) * F.col("count") < sample).select("lang", "text")
     schema = pa.schema([("lang", pa.string()), ("bucket", pa.int32()), ("count", pa.int64())])
