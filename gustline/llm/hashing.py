@@ -10,8 +10,11 @@ task, run and machine.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
@@ -122,3 +125,14 @@ def in_slices(texts: Sequence[str | None], size: int = 4_000_000) -> Iterator[tu
             lo, held = i + 1, 0
     if lo < len(texts):
         yield lo, len(texts)
+
+
+def text_slices(texts: pa.Array, size: int = 1_000_000) -> Iterator[list[str | None]]:
+    """An Arrow column's texts in consecutive lists of about ``size`` bytes each (one text at least).
+
+    Only one list at a time is held as Python strings, however large the batch.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
+    for lo, hi in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield texts.slice(lo, hi - lo).to_pylist()

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.hashing import in_slices, mix, shingles, text_words
+from gustline.llm.hashing import mix, shingles, text_slices, text_words
 from gustline.llm.storage import components, read_table, stored
 
 # Shingles are counted in this many groups of equal hash bits, a table of 1 MB however many there are.
@@ -66,10 +66,10 @@ class Likeness:
         return n - -(-n * self.percent // 100) + meetings(n) if n else 0
 
 
-def _sets(texts: list, k: int) -> Iterator[np.ndarray]:
+def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text."""
-    for lo, hi in in_slices(texts):
-        words, bounds = text_words(texts[lo:hi])
+    for some in text_slices(texts):
+        words, bounds = text_words(some)
         for a, b in zip(bounds, bounds[1:]):
             yield np.unique(shingles(words[a:b], k))
 
@@ -90,7 +90,7 @@ def _describe_sets(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
     counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
     for batch in batches:
         n, ids = [], []
-        for s in _sets(batch.column("text").to_pylist(), k):
+        for s in _sets(batch.column("text"), k):
             n.append(len(s))
             ids.append(_set_id(s))
             np.add.at(counts, _group(s), 1)
@@ -112,10 +112,9 @@ def _index(documents: DataFrame, like: Likeness, counts: np.ndarray) -> DataFram
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for lo in range(0, len(texts), 2_000):
+            for lo in range(0, batch.num_rows, 2_000):
                 parts = []
-                for s in _sets(texts[lo : lo + 2_000], like.words):
+                for s in _sets(batch.column("text").slice(lo, 2_000), like.words):
                     size = like.prefix(len(s))
                     row = np.empty((4, size), dtype=np.int64)
                     row[0] = s[np.argsort(shared.value[_group(s)], kind="stable")[:size]].view(np.int64)
@@ -141,7 +140,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
                 sides = []
                 for side in ("text_a", "text_b"):
                     coded = batch.column(side).dictionary_encode()
-                    sets = list(_sets(coded.dictionary.to_pylist(), like.words))
+                    sets = list(_sets(coded.dictionary, like.words))
                     sides.append([sets[i] for i in coded.indices.to_pylist()])
                 shared, added, missing = [], [], []
                 for x, y in zip(*sides):
@@ -167,7 +166,7 @@ def _set_texts(documents: DataFrame, sets: DataFrame, ids: DataFrame, like: Like
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            found = np.array([_set_id(s) for s in _sets(texts.to_pylist(), like.words)], dtype=np.uint64)
+            found = np.array([_set_id(s) for s in _sets(texts, like.words)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), texts, pa.array(found.view(np.int64))], schema=schema)
 
     rows = documents.select("doc_id", "text").join(wanted, "doc_id").select("id", "text")

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from gustline.llm import credentials, decontamination, fingerprints, languages, licenses, mixing, page_text, set_join, token_files, url_rules
-from gustline.llm.hashing import text_words
+from gustline.llm.hashing import text_slices, text_words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, target string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -54,6 +54,14 @@ def test_word_hashes_do_not_depend_on_neighbours():
     assert words[0] == words[3] and words[1] == words[2] == words[5] and len(set(words.tolist())) == 3
 
 
+def test_text_slices_keep_every_text_in_order():
+    texts = ["ab", None, "", "x" * 25, "é" * 4, "c"]
+    for size in (1, 10, 1000):
+        slices = list(text_slices(pa.array(texts, pa.string()), size))
+        assert sum(slices, []) == texts and all(slices)
+    assert sum(text_slices(pa.array([], pa.string())), []) == []
+
+
 def test_jaccard_components_match_brute_force(spark, documents, empty):
     def shingles(text, k=3):
         words = (text or "").lower().split()
