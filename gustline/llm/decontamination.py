@@ -1,11 +1,11 @@
 """Benchmark items quoted in training documents, also with words changed.
 
-Runs of ``SEED`` words link items to documents.  How often each run of an item
-occurs in the documents is counted over all of them, and in every stretch of
-``STRETCH`` runs of an item the rarest is its seed.  So a copy that keeps six words
-in a row always holds a seed, and common phrases are seldom one.  Where a seed meets a
-document, Smith-Waterman alignment of the words around it with the item's words
-scores the copy, with words replaced, added or left out.
+Runs of ``SEED`` words link items to documents.  Every run of an item is a seed,
+so a copy that keeps four words in a row always holds one, however often the item
+is quoted elsewhere.  Where a seed meets a document, Smith-Waterman alignment of
+the words around it with the item's words scores the copy, with words replaced,
+added or left out.  Common phrases cost little: where too few of the item's words
+occur for a copy to pass, nothing is aligned.
 
 Documents are first held against a bit map of the items' runs, of a fixed size
 whatever the benchmark's, and only those with a possible run go on.
@@ -17,14 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.hashing import PUNCTUATION, in_slices, shingles, text_words
 from gustline.llm.storage import read_table, stored
 
 SEED = 4
-STRETCH = 3
 BITS = 26  # the bit map has 2^26 bits, 8 MB
 MISMATCH, GAP = 0.5, 0.5  # taken off for a replaced and for an added or missing word; a word kept counts 1
 SHARE = 0.4  # of an item's words that a copy must score
@@ -93,15 +92,6 @@ def _bitmap(runs: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _seeds(items: DataFrame, found: DataFrame) -> DataFrame:
-    """The rarest run of every stretch of each item, (run, item, place), by its count over all documents."""
-    counts = found.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("count"))
-    runs = items.select(F.col("text_hash").alias("item"), F.explode(F.arrays_zip("runs", "places")).alias("at"))
-    counted = runs.select("item", F.col("at.runs").alias("run"), F.col("at.places").alias("place")).join(counts, "run")
-    stretch = Window.partitionBy("item").orderBy("place").rangeBetween(0, STRETCH - 1)
-    return counted.select("item", F.min(F.struct("count", "place", "run")).over(stretch).alias("least")).select("item", "least.run", "least.place").distinct()
-
-
 def _scored(pairs: DataFrame) -> DataFrame:
     """Aligns each item with the part of the text around its seeds; keeps what scores enough."""
     names = ["text_hash", "item", "score", "first_word", "end_word"]
@@ -118,8 +108,11 @@ def _scored(pairs: DataFrame) -> DataFrame:
                     words = items[item_at[i] : item_at[i + 1]]
                     begin = max(0, low - len(words))
                     around = texts[text_at[i] : text_at[i + 1]][begin : high + 2 * len(words)]
+                    least = max(SHARE * len(words), min(LEAST, len(words)))
+                    if np.isin(words, around).sum() < least:  # a copy scores no more than the words it keeps
+                        continue
                     score, first, end = align(words, around)
-                    if score >= max(SHARE * len(words), min(LEAST, len(words))):
+                    if score >= least:
                         rows.append((text_hash, item, score / len(words), begin + first, begin + end))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)] if rows else [pa.array([], t) for t in schema.types], schema=schema)
 
@@ -138,7 +131,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(_runs(benchmark.select(F.col("item_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text")), "items")
     found = stored(_runs(documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text"), _bitmap(items)), "runs")
     distinct = items.dropDuplicates(["text_hash"])
-    seeds = _seeds(distinct, found)
+    seeds = distinct.select(F.col("text_hash").alias("item"), F.explode(F.arrays_zip("runs", "places")).alias("at")).select("item", F.col("at.runs").alias("run"), F.col("at.places").alias("place"))
     met = found.select("text_hash", F.explode(F.arrays_zip("runs", "places")).alias("at")).select("text_hash", F.col("at.runs").alias("run"), F.col("at.places").alias("at"))
     begin = F.col("at") - F.col("place")
     pairs = met.join(seeds, "run").groupBy("text_hash", "item").agg(F.min(begin).alias("low"), F.max(begin).alias("high"))

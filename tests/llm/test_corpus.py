@@ -141,6 +141,14 @@ def test_leaks_are_found_verbatim_and_edited(spark, documents, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def test_leaks_with_every_fifth_or_sixth_word_replaced_beside_a_verbatim_copy(spark):
+    item = WORDS[10:50]
+    texts = [" ".join(item)] + [" ".join("other" if i % n == n - 1 else w for i, w in enumerate(item)) for n in (5, 6)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark)
+    assert {r["doc_id"]: r["score"] for r in found.collect()} == {0: 1.0, 1: pytest.approx((32 - 7 / 2) / 40), 2: pytest.approx((34 - 6 / 2) / 40)}  # a replaced last word lies outside the copy
+
+
 def test_license_phrases_and_notices(spark, documents):
     notice = "Permission is hereby granted, free of charge, to any (legal) person obtaining a copy of this software and documentation files"
     rows = [(1, "MIT License. the mit-license"), (1, notice), (1, notice), (2, None)]
