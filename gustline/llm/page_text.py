@@ -24,7 +24,9 @@ from gustline.llm.storage import read_table
 
 # Tags with quoted attribute values, comments and declarations; a quote never closed ends at the next >.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(["']?)[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+# An attribute's name and its value, in double quotes, in single quotes or in none.
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>]*)))?""")
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 # Elements whose content is never shown.
@@ -48,6 +50,14 @@ ENDS = {
 WIDEST = 60  # characters up to which a table cell pads its column
 
 
+def hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide it: one named hidden, or an inline style."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or name.lower() == "style" and HIDING.search(unescape("".join(values))):
+            return True
+    return False
+
+
 @dataclass
 class Element:
     """An open element. ``out`` takes its text and line breaks (numbers); inline elements share their parent's."""
@@ -116,7 +126,7 @@ class Page:
         if tag in ENDS:
             self._end_open(*ENDS[tag])
         top = self.open[-1]
-        hidden = top.hidden or tag in UNSEEN or (bool(attributes) and HIDING.search(attributes) is not None)
+        hidden = top.hidden or tag in UNSEEN or hides(attributes)
         if tag in EMPTY:
             if not hidden and tag in ("br", "hr"):
                 top.out.append(1)

@@ -185,6 +185,13 @@ def test_page_layout():
     assert page_text.render(None) == page_text.render("<script>if (a</b>) x</script>") == ""
 
 
+def test_only_attributes_that_hide_an_element_hide_it():
+    shown = ['title="The hidden gem"', 'class="nav hidden lg:block"', "data-style='display:none'", 'style="backface-visibility: hidden"', "title=hidden", 'alt="a style=display:none b"']
+    assert [page_text.render(f"<div {a}>text</div>") for a in shown] == ["text"] * len(shown)
+    hidden = ["hidden", "HIDDEN=''", 'class="a"hidden', 'style="color: red; display: none"', "style=visibility:hidden", 'id=x style = "DISPLAY:none !important"']
+    assert [page_text.render(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
+
+
 def test_near_fingerprints_match_brute_force(spark, documents):
     rng = np.random.default_rng(3)
     prints = [rng.bytes(16)] + [bytes(16)]
