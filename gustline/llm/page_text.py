@@ -30,13 +30,17 @@ HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 # Elements whose content is never shown.
-UNSEEN = frozenset("head title style script template noscript iframe object audio video canvas svg select datalist textarea".split())
+UNSEEN = frozenset("head title style script template noscript iframe object audio video canvas datalist desc metadata defs symbol".split())
 # Of these, elements whose content is not markup, up to their own closing tag.
 RAW = frozenset("title style script textarea iframe noscript".split())
+# What a head may hold; anything else ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
+# Tags that mean nothing outside a table.
+IN_TABLE = frozenset("caption colgroup col tbody thead tfoot tr td th".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Blocks and the blank lines around them.
 BLOCKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset".split(), 2)
-BLOCKS |= dict.fromkeys("address article aside body caption dd details div dt figcaption footer form header hr html legend li main nav section summary tr".split(), 1)
+BLOCKS |= dict.fromkeys("address article aside body caption dd details div dt figcaption footer form header hr html legend li main nav optgroup option section summary text tr".split(), 1)
 # What an opening tag ends, if it is open, and the elements at which the search for it stops.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -45,6 +49,7 @@ ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
+    "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 } | dict.fromkeys(("tbody", "thead", "tfoot"), ({"thead", "tbody", "tfoot", "caption"}, {"table"}))
 WIDEST = 60  # characters up to which a table cell pads its column
@@ -117,12 +122,21 @@ class Page:
         self.open = [Element("", [])]
 
     def text(self, text: str) -> None:
+        text = unescape(text)
+        if self.open[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            self._close()
         if not self.open[-1].hidden:
-            self.open[-1].out.append(unescape(text))
+            self.open[-1].out.append(text)
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close()
+        if tag in IN_TABLE and not self._nearest("table").tag:
+            return
+        if attributes.endswith("/") and self._nearest("svg").tag:  # only drawings have elements that close themselves
+            return
         if tag in BLOCKS and tag != "body":
-            self._end_open({"p"}, {"td", "th", "li", "div", "table"})
+            self._end_open({"p"}, {"td", "th", "li", "div", "table", "svg", "select"})
         if tag in ENDS:
             self._end_open(*ENDS[tag])
         top = self.open[-1]
@@ -131,7 +145,7 @@ class Page:
             if not hidden and tag in ("br", "hr"):
                 top.out.append(1)
             return
-        own = tag in ("li", "table", "td", "th", "pre", "ul", "ol")
+        own = tag in ("li", "table", "td", "th", "pre", "textarea", "ul", "ol")
         if tag in BLOCKS and not hidden:
             top.out.append(self._space(tag))
         self.open.append(Element(tag, [] if own or hidden else top.out, hidden))
@@ -185,7 +199,7 @@ class Page:
             table.rows[-1].append(_lines(e.out))
         elif e.tag == "table":
             out.extend([(_lines(e.out),), (_table(e.rows),)])
-        elif e.tag == "pre":
+        elif e.tag in ("pre", "textarea"):
             out.append((_lines(e.out, preserved=True).strip("\n"),))
         elif e.tag in ("ul", "ol"):
             out.append((_lines(e.out),))
@@ -208,9 +222,10 @@ def render(html: str | None) -> str:
             page.end(tag)
             continue
         page.start(tag, m[3] or m[6] or "")
-        if tag in RAW:
+        if tag in RAW and page.open[-1].tag == tag:
             end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
-            at = end.start() if end else len(html)
+            begin, at = at, end.start() if end else len(html)
+            page.text(html[begin:at])
     if at < len(html):
         page.text(html[at:])
     return page.close()

@@ -192,6 +192,15 @@ def test_only_attributes_that_hide_an_element_hide_it():
     assert [page_text.render(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
 
 
+def test_loosely_written_pages_keep_their_text():
+    assert page_text.render("<p>a <td>cell</td> b<tr><th>c") == "a cell bc"
+    assert page_text.render("<head><title>no</title><meta charset=x><p>Shown<p>too") == "Shown\n\ntoo"
+    assert page_text.render("<html><head> <style>no</style> Shown <b>too</b>") == "Shown too"
+    assert page_text.render("<textarea>\na &lt;b>\n  c</textarea>") == "a <b>\n  c"
+    assert page_text.render("<p>Size <select><option>S<option selected>M</select>") == "Size\nS\nM"
+    assert page_text.render("<p>x<svg><title/><defs/><desc>no</desc><path d='M0'/><text>Label</text><text>two</text></svg><p>y") == "x\nLabel\ntwo\n\ny"
+
+
 def test_near_fingerprints_match_brute_force(spark, documents):
     rng = np.random.default_rng(3)
     prints = [rng.bytes(16)] + [bytes(16)]
