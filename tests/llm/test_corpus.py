@@ -209,8 +209,19 @@ def test_near_fingerprints_match_brute_force(spark, documents):
         bits[rng.integers(0, 128, 3)] ^= 1
         prints.append(np.packbits(bits).tobytes())
     distinct = sorted(set(prints))
-    near = {a.hex(): sum(a != b and (int.from_bytes(a) ^ int.from_bytes(b)).bit_count() <= 3 for b in distinct) for a in distinct}
-    found = fingerprints.near_classes(spark.createDataFrame([(i, p.hex()) for i, p in enumerate(prints)], "doc_id bigint, fingerprint string"))
-    assert {r["fingerprint"]: r["near"] for r in found.collect()} == near
+    rows = spark.createDataFrame([(i, p.hex()) for i, p in enumerate(prints)], "doc_id bigint, fingerprint string")
+    for radius in (3, fingerprints.RADIUS):
+        near = {a.hex(): sum(a != b and (int.from_bytes(a) ^ int.from_bytes(b)).bit_count() <= radius for b in distinct) for a in distinct}
+        assert {r["fingerprint"]: r["near"] for r in fingerprints.near_classes(rows, radius).collect()} == near
     told = documents.select("doc_id", fingerprints.fingerprint("text").alias("f")).collect()
     assert told[0]["f"] == told[1]["f"] != told[4]["f"] and told[5]["f"] == told[6]["f"]
+
+
+def test_edited_copies_are_in_the_class_of_their_original(spark):
+    rng = np.random.default_rng(5)
+    originals = [[f"w{w}" for w in rng.integers(0, 400, 200)] for _ in range(6)]
+    copies = [["new" if i % 70 == 35 else w for i, w in enumerate(words)] for words in originals]
+    texts = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(originals + copies)], "doc_id bigint, text string")
+    prints = texts.select("doc_id", fingerprints.fingerprint("text").alias("fingerprint"))
+    classes = prints.join(fingerprints.near_classes(prints), "fingerprint").collect()
+    assert {r["doc_id"]: (r["class_id"], r["near"]) for r in classes} == {i: (i % 6, 1) for i in range(12)}
