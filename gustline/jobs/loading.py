@@ -107,7 +107,7 @@ WHERE timestamp IS NOT NULL AND CAST(timestamp AS DATE) <= CAST(landed_at AS DAT
 
 LOAD_FACT_INSERT_ONLY_SQL = f"""
 WITH target AS (SELECT {_FACT_SELECT.format(missing="false")} FROM readings WHERE landed_at < TIMESTAMP '2025-04-01 00:00:00'),
-batch AS (SELECT {_FACT_SELECT.format(missing="false")} FROM readings WHERE NOT (landed_at < TIMESTAMP '2025-04-01 00:00:00'))
+batch AS (SELECT {_FACT_SELECT.format(missing="false")} FROM readings WHERE NOT COALESCE(landed_at < TIMESTAMP '2025-04-01 00:00:00', false))
 SELECT * FROM target
 UNION ALL
 SELECT * FROM batch b WHERE NOT EXISTS (
@@ -251,7 +251,7 @@ def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fact_insert_only(spark: SparkSession, folder: str) -> DataFrame:
-    """Two insert-only loads into a new fact table: landings before April, then the rest.
+    """Two insert-only loads into a new fact table: landings before April, then the rest, rows without a landing time included.
 
     Each load appends only rows whose key the table lacks, so loading the
     same batch again would find every key present and append nothing.
@@ -262,7 +262,8 @@ def load_fact_insert_only(spark: SparkSession, folder: str) -> DataFrame:
     fact = FactTable(spark, f"{work_folder(spark, 'insert_only')}/wtdata")
     fact.ensure()
     stage_root = work_folder(spark, "insert_only_stage")
-    batches = [readings.where(F.col("landed_at") < cut), readings.where(~(F.col("landed_at") < cut))]
+    early = F.coalesce(F.col("landed_at") < cut, F.lit(False))
+    batches = [readings.where(early), readings.where(~early)]
     for i, part in enumerate(batches):
         stage = f"{stage_root}/{i}"
         overwrite_parquet(cleaning.to_fact(part, ranges, is_missing=False), stage)

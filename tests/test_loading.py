@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gustline.jobs.loading import load_fact_insert_only
 from gustline.operators.cleaning import to_fact
 from gustline.plans.stores import FactTable
 from tests.helpers import readings
@@ -31,6 +32,14 @@ def test_insert_only_keeps_first_value_and_duplicates_in_batch(spark, tmp_folder
     assert fact.read().count() == 3
 
 
+def test_insert_only_load_keeps_rows_without_a_landing_time(spark, tmp_folder, small_folder):
+    landed = ["2025-03-02 00:00:00", "2025-04-02 00:00:00", None]
+    rows = [(f"2025-03-01 0{i}:00:00", 1, 10.0, 100, 2.0, "a", at) for i, at in enumerate(landed)]
+    readings(spark, rows).write.parquet(f"{tmp_folder}/readings.parquet")
+    spark.read.parquet(f"{small_folder}/valid_ranges.parquet").write.parquet(f"{tmp_folder}/valid_ranges.parquet")
+    assert sorted(r["timestamp"].hour for r in load_fact_insert_only(spark, tmp_folder).collect()) == [0, 1, 2]
+
+
 def test_null_keys_match_null_safely(spark, tmp_folder):
     fact = FactTable(spark, f"{tmp_folder}/wtdata")
     fact.ensure()
