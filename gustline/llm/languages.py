@@ -104,16 +104,17 @@ def _mixture(counts: np.ndarray, likelihood: np.ndarray, start: np.ndarray | Non
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from labelled documents (text, lang): up to about ``sample`` texts of each language, picked by their hash.
+    """Learn from labelled documents (doc_id, text, lang): up to about ``sample`` of each language, picked by a hash of id and text.
 
     Rows without text or language are left out.  Only n-gram counts, of a fixed
     number a language, reach the caller.
     """
-    usable = labelled.where("lang is not null and text is not null").select("lang", "text")
+    usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     # Written first: Spark then sees how small it is, and the texts are not shuffled by language.
     sizes = stored(usable.groupBy("lang").count(), "language-sizes")
-    # The hash spreads texts evenly over the unit interval, so its first part is a sample of known size.
-    picked = usable.join(sizes, "lang").where((F.xxhash64("text") / F.lit(2.0**64) + 0.5) * F.col("count") < sample).select("lang", "text")
+    # The hash spreads documents evenly over the unit interval, so its first part is a sample of known size.
+    # With the id in it, copies of one text are not all picked or all left out.
+    picked = usable.join(sizes, "lang").where((F.xxhash64("doc_id", "text") / F.lit(2.0**64) + 0.5) * F.col("count") < sample).select("lang", "text")
     schema = pa.schema([("lang", pa.string()), ("bucket", pa.int32()), ("count", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

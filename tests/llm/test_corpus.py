@@ -129,6 +129,12 @@ def test_languages_by_held_out_accuracy_and_odd_texts(spark, data_root):
     assert set(model.shares(" ".join(t[:800] for t in texts))) == {"de", "es"}
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    rows = [(i, f"only text of language {i % 12}", f"l{i % 12:02}") for i in range(4800)]
+    model = languages.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample=40)
+    assert model.languages == [f"l{i:02}" for i in range(12)]
+
+
 def test_leaks_are_found_verbatim_and_edited(spark, documents, empty):
     item = WORDS[10:50]
     edited = [w if i % 9 else "other" for i, w in enumerate(item)]
