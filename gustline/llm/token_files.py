@@ -24,6 +24,7 @@ executor or a speculative copy never leaves a half-written shard in use.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -37,12 +38,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gustline.llm.hashing import text_slices
 from gustline.llm.storage import read_table, stored
 from gustline.sources.tables import work_folder
 
 MAGIC = 0x31304B4F54
 FOOTER = struct.Struct("<6q")
 MANIFEST = "shard int, path string, documents bigint, tokens bigint"
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 RESULT = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
@@ -61,7 +64,10 @@ class EliasFano:
         top = int(values[-1]) if n else 0
         width = max(0, (top // n).bit_length() - 1) if n else 0
         shifts = np.arange(width, dtype=np.uint64)
-        low = np.packbits(((values[:, None] >> shifts) & np.uint64(1)).astype(np.uint8).ravel(), bitorder="little")
+        bits = np.empty((n, width), dtype=np.uint8)
+        for i, shift in enumerate(shifts):
+            bits[:, i] = (values >> shift) & np.uint64(1)
+        low = np.packbits(bits.ravel(), bitorder="little")
         marks = np.zeros((top >> width) + n + 1, dtype=np.uint8)
         marks[(values >> np.uint64(width)).astype(np.int64) + np.arange(n)] = 1
         return cls(n, width, low, np.packbits(marks, bitorder="little"))
@@ -110,31 +116,59 @@ def _tokenizer(path: str):
     return tokenizer, spaced
 
 
-def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+class WordIds:
+    """The ids of words met so far, each with a space before it, so that a word is encoded once for many texts.
+
+    When the words held exceed ``most`` bytes, all are forgotten: memory is bounded however many words there are.
+    """
+
+    def __init__(self, tokenizer_file: str, most: int = 8_000_000):
+        self.tokenizer_file, self.most = tokenizer_file, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
+
+    def places(self, words: pa.LargeStringArray) -> np.ndarray:
+        """Where ``sizes`` describes each of the given distinct words; new ones are encoded first."""
+        if self.words.nbytes > self.most:
+            self._forget()
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        out = pc.fill_null(at, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        if len(new):
+            out[at.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+            ids, sizes = _spaced_words(new.to_pylist(), self.tokenizer_file)
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        return out
+
+
+def encode_texts(texts: pa.Array, known: WordIds) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts end to end, and each text's number of ids; a null text has none.
 
     Byte-level tokenizers never join what follows a space and a visible
-    character with what stands before them.  So each distinct word of the batch
-    is encoded once, with its leading space, and its ids are put wherever it
+    character with what stands before them.  So each distinct word is encoded
+    once, with its leading space, and its ids are put wherever it
     occurs.  Texts with white space after a space are encoded whole.
     """
-    tokenizer, _ = _tokenizer(tokenizer_file)
+    tokenizer, _ = _tokenizer(known.tokenizer_file)
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     whole = pc.match_substring_regex(texts, r" ([\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]|$)").to_numpy(zero_copy_only=False)
     lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
     bounds = np.asarray(lists.offsets)
     coded = lists.flatten().dictionary_encode()
-    index = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    words = coded.dictionary.to_pylist()
+    index = coded.indices.to_numpy(zero_copy_only=False)
     # The entries: every word after a space, then texts' first words, then texts encoded whole.
     heads, first = np.unique(index[bounds[:-1]], return_inverse=True)
-    index[bounds[:-1]] = len(words) + first
-    index[bounds[:-1][whole]] = len(words) + len(heads) + np.arange(whole.sum())
-    alone = [words[h] for h in heads] + texts.filter(pa.array(whole)).to_pylist()
-    encoded = [np.array(e.ids, dtype=np.int64) for e in tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
-    ids, sizes = _spaced_words(words, tokenizer_file)
-    ids = np.concatenate([ids, *encoded])
-    sizes = np.concatenate([sizes, np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))])
+    index = known.places(coded.dictionary)[index]
+    index[bounds[:-1]] = len(known.sizes) + first
+    index[bounds[:-1][whole]] = len(known.sizes) + len(heads) + np.arange(whole.sum())
+    alone = coded.dictionary.take(pa.array(heads)).to_pylist() + texts.filter(pa.array(whole)).to_pylist()
+    encoded = [np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+    ids = np.concatenate([known.ids, *encoded])
+    sizes = np.concatenate([known.sizes, np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))])
     begins = np.cumsum(sizes) - sizes
     size = sizes[index]
     ends = np.concatenate([[0], np.cumsum(size)])
@@ -148,21 +182,46 @@ def _spaced_words(words: list[str], tokenizer_file: str) -> tuple[np.ndarray, np
     Words are encoded many at a time as one text, which is cut again where a token begins with a space.
     """
     tokenizer, spaced = _tokenizer(tokenizer_file)
-    flat, sizes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    flat, sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
     for lo in range(0, len(words), 10_000):
         part = [" " + w for w in words[lo : lo + 10_000]]
-        ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype=np.int64)
+        ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype=np.uint32)
         cuts = np.flatnonzero(spaced[ids])
         if len(cuts) == len(part):
             sizes.append(np.diff(np.append(cuts, len(ids))))
         else:  # an empty word, of texts that begin with a space, or one that the tokenizer splits off
-            each = [np.array(e.ids, dtype=np.int64) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            each = [np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             ids = np.concatenate(each)
             sizes.append(np.fromiter(map(len, each), dtype=np.int64, count=len(each)))
         flat.append(ids)
     return np.concatenate(flat), np.concatenate(sizes)
 
 
+def _parts(text: str, size: int) -> Iterator[str]:
+    """A long text in parts of about ``size`` characters that can be encoded apart: each but the first begins with a space between words."""
+    lo = 0
+    while cut := BETWEEN_WORDS.search(text, lo + size):
+        yield text[lo : cut.start()]
+        lo = cut.start()
+    yield text[lo:]
+
+
+def encoded_slices(texts: pa.Array, known: WordIds, size: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Token ids of consecutive texts, from about ``size`` bytes of text at a time, and where in them texts end.
+
+    A longer text comes in several such steps, and only the last one has its end.
+    """
+    for some in text_slices(texts, size):
+        if len(some) > 1 or len(some[0] or "") <= size:
+            ids, sizes = encode_texts(pa.array(some, pa.large_string()), known)
+            yield ids, np.cumsum(sizes)
+            continue
+        for part in _parts(some[0], size):
+            ids, _ = encode_texts(pa.array([part], pa.large_string()), known)
+            yield ids, np.zeros(0, dtype=np.int64)
+        yield np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one task's documents (doc_id, text), in their order, as a shard; returns its line of the manifest."""
     from pyspark import TaskContext
@@ -171,23 +230,24 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file:
     width = 2 if max(vocabulary - 1, end_id) < 1 << 16 else 4
     store, root = fs.FileSystem.from_uri(folder)
     path, out = f"{root}/{uuid.uuid4().hex}.tokens", None
-    doc_ids, sizes, nulls = [], [], 0
+    known, written = WordIds(tokenizer_file), 0
+    doc_ids, ends, nulls = [], [], 0
     for batch in batches:
-        if batch.num_rows and out is None:
+        if not batch.num_rows:
+            continue
+        if out is None:
             store.create_dir(root, recursive=True)
             out = store.open_output_stream(path)
-        for lo in range(0, batch.num_rows, 5_000):
-            part = batch.slice(lo, 5_000)
-            ids, size = encode_texts(part.column("text"), tokenizer_file)
-            ids = np.insert(ids, np.cumsum(size), end_id)
-            out.write(ids.astype(f"<u{width}").tobytes())
-            known = part.column("doc_id").drop_null()
-            nulls += part.num_rows - len(known)
-            doc_ids.append(known.to_numpy())
-            sizes.append(size + 1)
+        for ids, end in encoded_slices(batch.column("text"), known):
+            out.write(np.insert(ids, end, end_id).astype(f"<u{width}").tobytes())
+            ends.append(written + end + np.arange(1, len(end) + 1))
+            written += len(ids) + len(end)
+        named = batch.column("doc_id").drop_null()
+        nulls += batch.num_rows - len(named)
+        doc_ids.append(named.to_numpy())
     if out is None:
         return
-    doc_ids, ends = np.concatenate(doc_ids).astype(np.int64), np.cumsum(np.concatenate(sizes))
+    doc_ids, ends = np.concatenate(doc_ids).astype(np.int64), np.concatenate(ends)
     least = int(doc_ids[0]) if len(doc_ids) else 0
     above = doc_ids.astype(np.uint64) - np.array(least).astype(np.uint64)
     index = EliasFano.encode(ends).to_bytes() + EliasFano.encode(above).to_bytes()

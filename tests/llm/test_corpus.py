@@ -97,9 +97,25 @@ def test_token_files_round_trip(spark, documents, empty, tokenizer_file, tmp_pat
         start += len(ids)
     assert token_files.read_token_files(token_files.write_token_files(empty, tokenizer_file, str(tmp_path)), str(tmp_path)).count() == 0
     odd = ["  a  b ", "a\n b", "\n\n x", " lead", "it's 's", "a b", None]
-    ids, sizes = token_files.encode_texts(pa.array(odd), tokenizer_file)
     want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd]
-    assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+    for most in (0, 10**6):  # forgetting all words after each slice, and none
+        known = token_files.WordIds(tokenizer_file, most)
+        for _ in range(2):
+            ids, sizes = token_files.encode_texts(pa.array(odd), known)
+            assert sizes.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
+def test_long_texts_are_encoded_in_parts(tokenizer_file):
+    tokenizer = token_files._tokenizer(tokenizer_file)[0]
+    texts = ["one", " ".join(WORDS), None, "a  b \n c" * 40, "x" * 300, "", "last one"]
+    for size in (7, 100, 10**6):
+        ids, ends, count = [], [], 0
+        for part, end in token_files.encoded_slices(pa.array(texts), token_files.WordIds(tokenizer_file), size):
+            ids += part.tolist()
+            ends += (end + count).tolist()
+            count += len(part)
+        want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert ids == sum(want, []) and ends == np.cumsum([len(w) for w in want]).tolist()
 
 
 def test_elias_fano_select_and_decode():
