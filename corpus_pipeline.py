@@ -19,43 +19,55 @@ from gustline.llm.token_files import tokenise
 
 
 def identified_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; those without text or letters go. Without any labels to learn from, all stay."""
+    """Documents in a known language, with ``lang`` filled in where it was missing; those without text or letters go.
+
+    Without any labels to learn from, all stay as they are.  Repeated rows are treated alike.
+    """
     model = learn_languages(documents.where(~held_out()))
     if not model.languages:
         return documents
     rows = documents.select(F.struct("*").alias("row"), "text")
-    return with_language(rows, model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    known = with_language(rows, model).where(F.col("lang_pred") != UNDETERMINED)
+    language = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return known.select(*[language if c == "lang" else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles: the one with the smallest id.
+    """One document of each group that shares four fifths of its five-word shingles.
 
-    Rows repeated with the same id and text are kept once.  Documents without an id or without words all stay.
+    Documents are told apart by id and text together, so rows that share an id
+    but not a text are judged on their own, and those without an id like any
+    other.  Which of a group stays follows from a hash of the two.  Rows with the same id and text are kept once.
+    Documents without words have no copies and stay.
     """
-    groups = stored(jaccard_components(documents, Likeness(words=5, percent=80)), "groups")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    key = F.xxhash64("doc_id", "text")
+    groups = stored(jaccard_components(documents.select(key.alias("doc_id"), "text"), Likeness(words=5, percent=80)), "groups")
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
+    kept = documents.join(copies, key == F.col("copy"), "left_anti")
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("repeated")).count().where("count > 1").select("repeated")
     if repeated.isEmpty():
         return kept
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*documents.columns)
+    again = key == F.col("repeated")
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def decontaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that quote no benchmark item."""
+    """Documents that quote no benchmark item; null and empty texts quote none and stay, repeated rows go or stay together."""
     return without_leaks(documents, read_table(spark, folder, "benchmark"))
 
 
 def mixed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that each source reaches its share of the corpus."""
+    """Documents repeated or left out so that each source reaches its share of the corpus.
+
+    A null source is a source of its own.  Documents without words stay, once each, and repeated rows are used alike.
+    """
     rows = documents.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row"))
     copies = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
     return mix(rows).select("row", F.explode(copies)).select("row.*")
 
 
 def tokenised(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Token files of the documents, and where each document lies in them."""
+    """Token files of the documents, and where each document lies in them; a null or empty text is its end mark alone."""
     return tokenise(documents)
 
 
