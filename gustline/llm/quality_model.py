@@ -29,7 +29,8 @@ WORD_BITS = 16
 STEPS = 32  # of a statistic's scale
 FACTORS = 8
 SAMPLE = 8_000  # labelled documents to learn from, at most
-EPOCHS = 12
+EPOCHS = 12  # passes over the sample, or more if it is small:
+BATCHES = 800  # gradient steps at least
 BATCH = 128
 RATE = 0.1
 DECAY = 1e-4
@@ -132,7 +133,8 @@ def fit(x: Features, labels: np.ndarray, size: int, seed: int = 1) -> Factorisat
     rng = np.random.default_rng(seed)
     model = FactorisationMachine(0.0, np.zeros(size, np.float32), rng.normal(0, 0.05, (size, FACTORS)).astype(np.float32))
     seen_weights, seen_vectors, seen_bias = np.full(size, 1e-2, np.float32), np.full((size, FACTORS), 1e-2, np.float32), 1e-2
-    for _ in range(EPOCHS if len(labels) else 0):
+    passes = max(EPOCHS, BATCHES * BATCH // len(labels)) if len(labels) else 0
+    for _ in range(passes):
         order = rng.permutation(len(labels))
         for lo in range(0, len(order), BATCH):
             rows = order[lo : lo + BATCH]
