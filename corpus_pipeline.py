@@ -33,22 +33,26 @@ def identified_language(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles.
+    """One document of each group that shares four fifths of its five-word shingles: the one with the smallest id.
 
-    Documents are told apart by id and text together, so rows that share an id
-    but not a text are judged on their own, and those without an id like any
-    other.  Which of a group stays follows from a hash of the two.  Rows with the same id and text are kept once.
+    Rows without an id, or with one that others have too, are told apart by id and text together: each text
+    is judged on its own, by a hash that takes the place of its id, and rows with the same id and text are kept once.
     Documents without words have no copies and stay.
     """
-    key = F.xxhash64("doc_id", "text")
-    groups = stored(jaccard_components(documents.select(key.alias("doc_id"), "text"), Likeness(words=5, percent=80)), "groups")
+    unclear = documents.groupBy(F.col("doc_id").alias("id")).count().where("id is null or count > 1").select("id", F.lit(True).alias("unclear"))
+    unclear = stored(unclear, "unclear-ids")
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    if unclear.isEmpty():
+        rows = rows.withColumns({"unclear": F.lit(False), "key": F.col("doc_id")})
+    else:
+        own = F.when(F.col("unclear"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+        rows = rows.join(unclear, F.col("doc_id").eqNullSafe(F.col("id")), "left").withColumns({"unclear": F.coalesce("unclear", F.lit(False)), "key": own})
+    groups = stored(jaccard_components(rows.select(F.col("key").alias("doc_id"), "text"), Likeness(words=5, percent=80)), "groups")
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    kept = documents.join(copies, key == F.col("copy"), "left_anti")
-    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("repeated")).count().where("count > 1").select("repeated")
-    if repeated.isEmpty():
-        return kept
-    again = key == F.col("repeated")
-    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    kept = rows.join(copies, F.col("key") == F.col("copy"), "left_anti")
+    if unclear.isEmpty():
+        return kept.select("row.*")
+    return kept.where("not unclear").unionAll(kept.where("unclear").dropDuplicates(["doc_id", "text"])).select("row.*")
 
 
 def decontaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
