@@ -8,18 +8,16 @@ white space and one pair of enclosing quotes; a field that is not a valid
 value of its type becomes NULL, missing fields are NULL and extra ones are
 ignored.
 
-Files are read whole (``wholetext``), one row per file, and split into
-numbered lines inside Spark, because header skipping needs each line's
-position in its file.  Landed files are small daily deliveries, so a file is
-a bounded unit of work; parsing then runs on Spark's built-in string
-functions.
+Files are read in splits, so one large file spreads over many tasks.  A line's
+number follows from its place in its split and the lines of the splits before.  The lines are written
+out once with their places, because a second scan may cut the files elsewhere.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.text import (
@@ -30,6 +28,7 @@ from gustline.functions.text import (
     strip_field,
 )
 from gustline.model import EXTRACT_COLUMNS, READING_COLUMNS, READING_SCHEMA
+from gustline.operators.joins import materialised
 
 CSV_GLOB = "*.csv"
 _BLANK = r"^[\s\x1c-\x1f\x85\xa0\ufeff]*$"
@@ -46,28 +45,41 @@ def file_path() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def read_landed_lines(spark: SparkSession, folders: list[str] | str, root: str | None = None) -> DataFrame:
-    """Numbered lines of the ``*.csv`` files directly inside ``folders``.
+def landed_files(spark: SparkSession, folders: list[str] | str) -> DataFrame:
+    """The paths of the ``*.csv`` files directly inside ``folders``, without reading them."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", CSV_GLOB).option("recursiveFileLookup", False).load(folders)
+    return found.select("path")
+
+
+def read_landed_lines(spark: SparkSession, paths: list[str] | str, root: str | None = None) -> DataFrame:
+    """Numbered lines of the given ``*.csv`` files, and of those directly inside the given folders.
 
     The name match is case-sensitive and sub-folders are not searched.
     ``file_name`` is the file's path relative to ``root`` (default: the full
-    path).  Returns (file_name, line_no, line) with lines numbered from 1.
+    path).  Returns (file_name, line_no, line) with lines numbered from 1; what follows a file's last line break is a line if it is not empty.
     """
-    folders = [folders] if isinstance(folders, str) else list(folders)
-    files = (
+    placed = materialised(
         spark.read.option("pathGlobFilter", CSV_GLOB)
         .option("recursiveFileLookup", False)
-        .text(folders, wholetext=True)
-        .select(file_path().alias("_path"), F.col("value"))
+        .option("lineSep", "\n")
+        .text(paths)
+        .select(
+            file_path().alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_place"),
+            F.col("value").alias("line"),
+        )
     )
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = placed.groupBy("_path", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = splits.select("_path", "_split", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_before"))
     if root is None:
         name = F.col("_path")
     else:
         prefix = re.escape(_uri_path(root)) + "/"
         name = F.regexp_extract(F.col("_path"), f"^(?:file:)?/*{prefix.lstrip('/')}(.*)$", 1)
-    return files.select(
-        name.alias("file_name"), F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    numbered = placed.join(materialised(before), ["_path", "_split"])
+    return numbered.select(name.alias("file_name"), (F.col("_place") + F.col("_before") + 1).cast("int").alias("line_no"), "line")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -111,10 +123,10 @@ def with_outputdate(readings: DataFrame) -> DataFrame:
 
 
 def read_landed_folder(
-    spark: SparkSession, folders: list[str] | str, root: str | None = None, with_file_name: bool = False
+    spark: SparkSession, paths: list[str] | str, root: str | None = None, with_file_name: bool = False
 ) -> DataFrame:
-    """Typed readings of every landed ``*.csv`` file in ``folders``, optionally with ``file_name``."""
-    lines = read_landed_lines(spark, folders, root)
+    """Typed readings of the given landed ``*.csv`` files and folders, optionally with ``file_name``."""
+    lines = read_landed_lines(spark, paths, root)
     return parse_lines(lines, ["file_name"] if with_file_name else None)
 
 
