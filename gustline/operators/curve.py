@@ -12,11 +12,15 @@ one row per cell and speed bin, a size fixed by the binning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.cleaning import reading_date
 from gustline.model import DEFAULT_RANGES, ValidRanges
 from gustline.operators.joins import materialised
+from gustline.operators.medians import exact_medians
 
 SPEED_BIN = 0.5
 SECTOR_DEGREES = 30
@@ -137,3 +141,19 @@ def underperforming(readings: DataFrame, curve: DataFrame, threshold: float = 3.
         "residual_score",
         "support",
     )
+
+
+def weekly_drift(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per turbine and week (its Monday) the median difference from the fleet's power at the same wind speed.
+
+    The fleet's power is the exact median of each speed bin over all readings from ``start`` to ``end``.
+    Raw values are used, as clamped ones would flatten the curve.
+    """
+    fit = _finite("wind_speed") & _finite("power_output") & (F.col("wind_speed") >= 0) & (F.col("wind_speed") < F.lit(MAX_SPEED))
+    rows = readings.where(F.col("turbine_id").isNotNull() & reading_date().between(F.lit(start), F.lit(end)) & fit)
+    week = F.to_date(F.date_trunc("week", reading_date())).alias("week_start")
+    binned = rows.select("turbine_id", week, F.floor(F.col("wind_speed") / F.lit(SPEED_BIN)).alias("speed_bin"), "power_output")
+    expected = materialised(exact_medians(binned, ["speed_bin"], "power_output").select("speed_bin", F.col("median").alias("expected_power")))
+    residuals = binned.join(expected, "speed_bin").withColumn("residual", F.col("power_output") - F.col("expected_power"))
+    drift = exact_medians(residuals, ["turbine_id", "week_start"], "residual")
+    return drift.select("turbine_id", "week_start", F.col("n").alias("readings"), F.round("median", 6).alias("median_residual"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gustline.functions.cleaning import clamp, cleaned_columns, reading_date
 from gustline.functions.time import hour_start
 from gustline.model import DEFAULT_RANGES, ValidRanges
+from gustline.operators.joins import materialised
 
 
 def with_cleaned_power(readings: DataFrame, ranges: ValidRanges = DEFAULT_RANGES) -> DataFrame:
@@ -236,3 +237,30 @@ def approx_daily_active_turbines(readings: DataFrame, lg_config_k: int = 14) ->
     return rows.groupBy(reading_date().alias("reading_date")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("turbine_id", lg_config_k)).alias("turbines")
     )
+
+
+def anomaly_flag_changes(readings: DataFrame, ranges: ValidRanges = DEFAULT_RANGES) -> DataFrame:
+    """Turbines whose anomaly flag after a daily landing differs from that after the landing before.
+
+    Each landing's rows are summed per turbine once.  Running sums give every turbine's mean after every landing, also after
+    those that brought nothing for it, as the fleet's band moves all the same.  Turbines count as unflagged before their first row.
+    """
+    landed = F.to_date("landed_at").alias("landing_date")
+    p = F.col("power_output_cleaned")
+    sums = with_cleaned_power(readings, ranges).groupBy(landed, "turbine_id").agg(F.sum(p).alias("_sum"), F.count(p).alias("_count"))
+    sums = materialised(sums.where("landing_date is not null"))
+    calendar = sums.select("landing_date").distinct()  # a row a day
+    numbered = materialised(calendar.withColumn("landing", F.row_number().over(Window.orderBy("landing_date"))))
+    last = numbered.agg(F.max("landing")).scalar()
+    own = Window.partitionBy("turbine_id").orderBy("landing")
+    total, count = F.sum("_sum").over(own), F.sum("_count").over(own)
+    until = F.coalesce(F.lead("landing").over(own) - 1, last)
+    means = sums.join(numbered, "landing_date").select("turbine_id", "landing", until.alias("_until"), F.when(count > 0, total / count).alias("turbine_mean"))
+    every = means.select("turbine_id", "turbine_mean", F.explode(F.sequence("landing", "_until")).alias("landing"))
+    moments = every.groupBy("landing").agg(F.avg("turbine_mean").alias("all_mean"), F.stddev_samp("turbine_mean").alias("all_stddev"))
+    flag = flag_two_sigma(F.col("turbine_mean"), F.col("all_mean"), F.col("all_stddev"))["is_anomaly"]
+    flagged = every.join(materialised(moments.join(numbered, "landing")), "landing").withColumn("is_anomaly", flag)
+    changed = F.col("is_anomaly") != F.lag("is_anomaly", 1, 0).over(own)
+    return flagged.withColumn("_changed", changed).where("_changed").select(
+        "landing_date", "turbine_id", "turbine_mean", "all_mean", "all_stddev", "is_anomaly"
+    )
