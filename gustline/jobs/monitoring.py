@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.jobs import inputs
 from gustline.jobs.power import _CLEAN_POWER
 from gustline.jobs.quality import PERIOD_END, PERIOD_START
-from gustline.operators import curve, energy, power, versions
+from gustline.operators import curve, energy, power
+from gustline.operators.versions import version_history
+from gustline.plans.published import PublishedVersions
+from gustline.plans.stores import ANOMALIES, STATS
+from gustline.sources.tables import work_folder
 
 ANOMALY_FLAG_CHANGES_SQL = f"""
 WITH rows AS (SELECT CAST(landed_at AS DATE) AS landed, turbine_id, {_CLEAN_POWER} AS p FROM readings),
@@ -66,6 +73,32 @@ SELECT timestamp, turbine_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, w
 FROM compared WHERE changed WINDOW w AS (PARTITION BY timestamp, turbine_id ORDER BY landed_at)
 """
 
+ROLLED_BACK_TO = dt.date(2025, 4, 10)
+
+ROLL_BACK_PUBLISHED_TABLES_SQL = f"""
+WITH stats AS (
+  SELECT turbine_id, MIN(p) AS min_power, MAX(p) AS max_power, AVG(p) AS avg_power
+  FROM (SELECT turbine_id, {_CLEAN_POWER} AS p FROM readings WHERE CAST(landed_at AS DATE) <= DATE '{ROLLED_BACK_TO}') x GROUP BY turbine_id
+), fleet AS (SELECT AVG(avg_power) AS all_mean, STDDEV_SAMP(avg_power) AS all_stddev FROM stats)
+SELECT turbine_id, min_power, max_power, avg_power, all_mean, all_stddev,
+       CAST(CASE WHEN avg_power > all_mean + 2 * all_stddev OR avg_power < all_mean - 2 * all_stddev THEN 1 ELSE 0 END AS INTEGER) AS is_anomaly
+FROM stats, fleet
+"""
+
+
+def roll_back_published_tables(spark: SparkSession, folder: str, day: dt.date = ROLLED_BACK_TO) -> DataFrame:
+    """Publish the tables of every landing as versions, return to that of ``day``, and read both current tables."""
+    versions = PublishedVersions(spark, work_folder(spark, "published"))
+    every = power.power_after_each_landing(inputs.readings(spark, folder), inputs.ranges(spark, folder)).withColumnRenamed("landing_date", "version")
+    bands = ["all_mean", "all_stddev", "all_stddev_h2", "all_stddev_l2", "is_anomaly"]
+    stats = every.select("version", "turbine_id", "min_power", "max_power", F.col("turbine_mean").alias("avg_power"))
+    versions.publish({STATS: stats, ANOMALIES: every.select("version", "turbine_id", "turbine_mean", *bands)})
+    versions.roll_back(day)
+    now = versions.current()
+    anomalies = versions.read(ANOMALIES, now).withColumnRenamed("turbine_id", "_turbine")
+    joined = versions.read(STATS, now).join(anomalies, F.col("turbine_id").eqNullSafe(F.col("_turbine")))
+    return joined.select("turbine_id", "min_power", "max_power", "avg_power", "all_mean", "all_stddev", "is_anomaly")
+
 
 def anomaly_flag_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Turbines whose published anomaly flag turned on or off from one daily landing to the next."""
@@ -84,4 +117,4 @@ def turbine_power_curve_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each reading with the period in which it was current."""
-    return versions.version_history(inputs.readings(spark, folder))
+    return version_history(inputs.readings(spark, folder))

@@ -239,15 +239,16 @@ def approx_daily_active_turbines(readings: DataFrame, lg_config_k: int = 14) ->
     )
 
 
-def anomaly_flag_changes(readings: DataFrame, ranges: ValidRanges = DEFAULT_RANGES) -> DataFrame:
-    """Turbines whose anomaly flag after a daily landing differs from that after the landing before.
+def power_after_each_landing(readings: DataFrame, ranges: ValidRanges = DEFAULT_RANGES) -> DataFrame:
+    """The statistics and anomaly tables of every daily landing at once, as of all rows landed until then.
 
-    Each landing's rows are summed per turbine once.  Running sums give every turbine's mean after every landing, also after
-    those that brought nothing for it, as the fleet's band moves all the same.  Turbines count as unflagged before their first row.
+    Each landing's rows are summed per turbine once.  Running sums give every turbine's state after every landing, also after
+    those that brought nothing for it, as the fleet's band moves all the same.
     """
     landed = F.to_date("landed_at").alias("landing_date")
     p = F.col("power_output_cleaned")
-    sums = with_cleaned_power(readings, ranges).groupBy(landed, "turbine_id").agg(F.sum(p).alias("_sum"), F.count(p).alias("_count"))
+    partials = {"_sum": F.sum(p), "_count": F.count(p), "_min": F.min(p), "_max": F.max(p)}
+    sums = with_cleaned_power(readings, ranges).groupBy(landed, "turbine_id").agg(*[a.alias(c) for c, a in partials.items()])
     sums = materialised(sums.where("landing_date is not null"))
     calendar = sums.select("landing_date").distinct()  # a row a day
     numbered = materialised(calendar.withColumn("landing", F.row_number().over(Window.orderBy("landing_date"))))
@@ -255,12 +256,25 @@ def anomaly_flag_changes(readings: DataFrame, ranges: ValidRanges = DEFAULT_RANG
     own = Window.partitionBy("turbine_id").orderBy("landing")
     total, count = F.sum("_sum").over(own), F.sum("_count").over(own)
     until = F.coalesce(F.lead("landing").over(own) - 1, last)
-    means = sums.join(numbered, "landing_date").select("turbine_id", "landing", until.alias("_until"), F.when(count > 0, total / count).alias("turbine_mean"))
-    every = means.select("turbine_id", "turbine_mean", F.explode(F.sequence("landing", "_until")).alias("landing"))
-    moments = every.groupBy("landing").agg(F.avg("turbine_mean").alias("all_mean"), F.stddev_samp("turbine_mean").alias("all_stddev"))
-    flag = flag_two_sigma(F.col("turbine_mean"), F.col("all_mean"), F.col("all_stddev"))["is_anomaly"]
-    flagged = every.join(materialised(moments.join(numbered, "landing")), "landing").withColumn("is_anomaly", flag)
-    changed = F.col("is_anomaly") != F.lag("is_anomaly", 1, 0).over(own)
-    return flagged.withColumn("_changed", changed).where("_changed").select(
-        "landing_date", "turbine_id", "turbine_mean", "all_mean", "all_stddev", "is_anomaly"
+    changes = sums.join(numbered, "landing_date").select(
+        "turbine_id",
+        "landing",
+        until.alias("_until"),
+        F.min("_min").over(own).alias("min_power"),
+        F.max("_max").over(own).alias("max_power"),
+        F.when(count > 0, total / count).alias("turbine_mean"),
     )
+    states = changes.withColumn("landing", F.explode(F.sequence("landing", "_until"))).drop("_until")
+    moments = states.groupBy("landing").agg(F.avg("turbine_mean").alias("all_mean"), F.stddev_samp("turbine_mean").alias("all_stddev"))
+    bands = flag_two_sigma(F.col("turbine_mean"), F.col("all_mean"), F.col("all_stddev"))
+    return states.join(materialised(moments.join(numbered, "landing")), "landing").withColumns(bands).drop("landing")
+
+
+def anomaly_flag_changes(readings: DataFrame, ranges: ValidRanges = DEFAULT_RANGES) -> DataFrame:
+    """Turbines whose anomaly flag after a daily landing differs from that after the landing before.
+
+    Turbines count as unflagged before their first row.
+    """
+    before = F.lag("is_anomaly", 1, 0).over(Window.partitionBy("turbine_id").orderBy("landing_date"))
+    changes = power_after_each_landing(readings, ranges).withColumn("_before", before).where("is_anomaly != _before")
+    return changes.select("landing_date", "turbine_id", "turbine_mean", "all_mean", "all_stddev", "is_anomaly")

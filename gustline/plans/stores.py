@@ -21,6 +21,7 @@ from gustline.operators.cleaning import clean
 from gustline.operators.joins import materialised
 from gustline.operators.loading import absent_keys, batch_dates, target_keys_for_dates
 from gustline.operators.power import anomalies_from_means
+from gustline.plans.published import PublishedVersions
 from gustline.sources.tables import clustered, overwrite_parquet, work_folder
 
 
@@ -196,6 +197,9 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     ).withColumn("avg_power", F.when(F.col("po_count") > 0, F.col("po_sum") / F.col("po_count")))
 
 
+STATS, ANOMALIES = "stats_wt_power", "anomalies_wt_power"
+
+
 class Publication:
     """Per-turbine statistics and anomaly tables, republished from per-day partial aggregates.
 
@@ -207,8 +211,7 @@ class Publication:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.partials_path = f"{root}/power_partials"
-        self.stats_path = f"{root}/stats_wt_power"
-        self.anomalies_path = f"{root}/anomalies_wt_power"
+        self.versions = PublishedVersions(spark, f"{root}/published")
 
     def partials(self) -> DataFrame:
         return read_or_empty(self.spark, self.partials_path, PARTIALS_SCHEMA)
@@ -229,23 +232,16 @@ class Publication:
             .parquet(self.partials_path)
         )
 
-    def publish(self) -> None:
-        """Replace the statistics and anomaly tables; the two independent writes run concurrently."""
-        from concurrent.futures import ThreadPoolExecutor
-
+    def publish(self, day: dt.date) -> None:
+        """Publish both tables as the version of ``day``."""
         totals = merge_partials(self.partials())
         stats = totals.select("turbine_id", "min_power", "max_power", "avg_power")
         anomalies = anomalies_from_means(totals.select("turbine_id", F.col("avg_power").alias("turbine_mean")))
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            done = [
-                pool.submit(overwrite_parquet, stats, self.stats_path),
-                pool.submit(overwrite_parquet, anomalies, self.anomalies_path),
-            ]
-            for f in done:
-                f.result()
+        version = F.lit(day).alias("version")
+        self.versions.publish({STATS: stats.select("*", version), ANOMALIES: anomalies.select("*", version)})
 
     def stats(self) -> DataFrame:
-        return self.spark.read.parquet(self.stats_path)
+        return self.versions.read(STATS)
 
     def anomalies(self) -> DataFrame:
-        return self.spark.read.parquet(self.anomalies_path)
+        return self.versions.read(ANOMALIES)

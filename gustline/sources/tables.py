@@ -143,13 +143,6 @@ def create_fact_table(spark: SparkSession, name: str, location: str, partitioned
     spark.catalog.refreshTable(name)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make a Parquet folder readable by name, and show readers of the name its present files."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
-    spark.catalog.refreshTable(name)
-
-
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     """Columns of a catalog table with their Spark SQL types, by declared position."""
     from pyspark.sql import types as T
