@@ -22,7 +22,8 @@ from gustline.operators.joins import materialised
 from gustline.operators.loading import absent_keys, batch_dates, target_keys_for_dates
 from gustline.operators.power import anomalies_from_means
 from gustline.plans.published import PublishedVersions
-from gustline.sources.tables import clustered, overwrite_parquet, work_folder
+from gustline.plans.rewrites import DateRewrites
+from gustline.sources.tables import clustered, overwrite_parquet
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -43,13 +44,14 @@ class FactTable:
         return read_or_empty(self.spark, self.path, FACT_SCHEMA).select(*FACT_COLUMNS)
 
     def ensure(self) -> None:
-        """Create the folder with the fact schema when it does not exist; existing files stay."""
+        """Create the folder with the fact schema when it does not exist, and complete what a stopped rewrite has left."""
         try:
             self.spark.read.schema(FACT_SCHEMA).parquet(self.path)
         except AnalysisException:
             self.spark.createDataFrame([], FACT_SCHEMA).write.mode("append").partitionBy("outputdate").parquet(
                 self.path
             )
+        DateRewrites(self.spark, self.path).finish()
 
     def rows_on(self, day: dt.date) -> DataFrame:
         """Fact rows of one date; a partition filter, so only that folder is read."""
@@ -70,9 +72,7 @@ class FactTable:
     def reclean(self, ranges: ValidRanges) -> None:
         """Recompute the cleaned columns after the valid ranges changed.
 
-        Only dates on which a value changes are rewritten, from a copy in the
-        shared work folder, and each date is replaced as a whole.  A rerun
-        after a stop finds the dates that are still to do.
+        Only dates on which a value changes are rewritten, each as a whole.
         """
         stored = self.read()
         cleaned = [c for c in FACT_COLUMNS if c.endswith("_cleaned")]
@@ -81,16 +81,21 @@ class FactTable:
         moved = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"{c}_before")) for c in cleaned])
         dates = materialised(after.where(moved).select(F.col("outputdate").alias("changed")).distinct())
         fresh = after.join(dates, F.col("outputdate").eqNullSafe(F.col("changed")), "left_semi").select(*FACT_COLUMNS)
-        copy = work_folder(self.spark, "recleaned")
-        overwrite_parquet(fresh, copy)
-        rows = self.spark.read.schema(FACT_SCHEMA).parquet(copy).select(*FACT_COLUMNS)
-        (
-            clustered(rows, ["outputdate"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("outputdate")
-            .parquet(self.path)
-        )
+        DateRewrites(self.spark, self.path).replace(fresh)
+
+    def replace_copies(self, late: DataFrame) -> None:
+        """Let late real rows take the place of imputed copies.
+
+        Of each turbine and date in ``late`` all copies go, and the late rows come in whose key no real row has.
+        Only the dates of late rows are rewritten, in one step, so a rerun finds them either as they were or done.
+        """
+        dates = batch_dates(late)
+        stored = self.read().where(F.col("outputdate").isin(dates))
+        met = late.select(F.col("turbine_id").alias("_turbine"), F.col("outputdate").alias("_date")).distinct()
+        same = F.col("turbine_id").eqNullSafe(F.col("_turbine")) & (F.col("outputdate") == F.col("_date"))
+        copies = stored.where("is_missing").join(met, same, "left_anti")
+        real = stored.where("not is_missing")
+        DateRewrites(self.spark, self.path).replace(copies.unionByName(real).unionByName(absent_keys(late, real)))
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table."""
