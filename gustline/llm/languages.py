@@ -149,7 +149,9 @@ def with_language(documents: DataFrame, model: LanguageModel, text: str = "text"
         return pd.DataFrame([shipped.value.best(t) for t in texts], columns=["lang_pred", "score"])
 
     kept = documents.drop("lang_pred", "score").select(F.struct("*").alias("row"))
-    return kept.withColumn("language", predict(f"row.{text}")).select("row.*", "language.*")
+    # Marked so that Spark predicts once, also where the caller both filters by the language and keeps it.
+    once = predict.asNondeterministic()
+    return kept.withColumn("language", once(f"row.{text}")).select("row.*", "language.*")
 
 
 def held_out(doc_id: str = "doc_id"):
