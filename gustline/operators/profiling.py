@@ -100,9 +100,10 @@ def cadence_audit(readings: DataFrame, expected_hours: float = 1.0) -> DataFrame
     """Readings that do not follow the previous reading of the same turbine and day by exactly an hour.
 
     The series restarts each day, so a day's first reading is never reported;
-    a repeated timestamp is reported with ``diff_hrs`` 0.
+    a repeated timestamp is reported with ``diff_hrs`` 0.  Readings without a timestamp have no place in it.
     """
-    rows = readings.select("turbine_id", "timestamp", reading_date().alias("_day"))
+    dated = readings.where(F.col("timestamp").isNotNull())
+    rows = dated.select("turbine_id", "timestamp", reading_date().alias("_day"))
     rows = with_previous(rows, ["turbine_id", "_day"], "timestamp", "prev_ts")
     diff = seconds_between(_whole_seconds(F.col("timestamp")), _whole_seconds(F.col("prev_ts"))) / F.lit(3600.0)
     return (
