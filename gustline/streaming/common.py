@@ -92,6 +92,11 @@ class BatchLog:
         row = df.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
         return row[0]["mark"] if row else None
 
+    def last(self) -> int | None:
+        """The latest micro-batch whose output is complete."""
+        df = read_or_none(self.spark, self.path)
+        return None if df is None else df.agg(F.max("batch_id")).first()[0]
+
     def record(self, batch_id: int, mark) -> None:
         row = self.spark.createDataFrame([(int(batch_id), mark)], BATCH_LOG_SCHEMA)
         write_batch_partition(row.drop("batch_id"), self.path, batch_id)

@@ -8,6 +8,8 @@ checkpoint.  ``result`` reads the job's current output.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -294,40 +296,102 @@ class OutageSessions(StreamJob):
         )
 
 
+MARKS_SCHEMA = T.StructType([T.StructField("landed_at", T.TimestampNTZType()), T.StructField("mark", T.TimestampNTZType())])
+
+
+class DeliveryMarks(LatenessJob):
+    """Per delivery the mark that lateness is judged by: the latest kept timestamp of all earlier deliveries."""
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        _, mark, deliveries = with_marks(batch, self.log.mark_before(batch_id))
+        write_batch_partition(deliveries.select("landed_at", F.col("_mark").alias("mark")), f"{self.state}/deliveries", batch_id)
+        self.log.record(batch_id, mark)
+
+    def result(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.state}/deliveries", MARKS_SCHEMA)
+
+
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("turbine_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("po_count", T.LongType()),
+        T.StructField("po_sum", T.DoubleType()),
+        T.StructField("min_power", T.DoubleType()),
+        T.StructField("max_power", T.DoubleType()),
+    ]
+)
+
+
 class RunningStats(StreamJob):
-    """Per-turbine power statistics kept current by Spark's streaming state store."""
+    """Per-turbine power statistics, published as a new version of the table after every delivery.
+
+    A micro-batch may hold many deliveries.  Their partial sums are added up in the order of landing, on top of
+    the totals that the micro-batch before left, so each delivery gets its own version however the deliveries are batched.
+    A version is stored as the rows that its delivery changed: storage grows with the readings, not with
+    deliveries times turbines, and ``result`` shows the whole table as of the last delivery or any earlier one.
+
+    The totals lie in two folders that take turns: a micro-batch reads one and replaces the other, so it can be repeated
+    after a stop, and readers of the current table never meet a folder that is being written.
+    """
 
     def __init__(self, spark, source, state, ranges: ValidRanges = DEFAULT_RANGES, **kw):
         super().__init__(spark, source, state, **kw)
         self.ranges = ranges
+        self.log = BatchLog(spark, f"{self.state}/published")
 
-    def aggregated(self) -> DataFrame:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         r = self.ranges.power_output
         p = clamp("power_output", r.lower, r.upper)
-        return self.stream().groupBy("turbine_id").agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.min(p).alias("min_power"),
-            F.max(p).alias("max_power"),
-            F.avg(p).alias("avg_power"),
+        delivered = batch.groupBy("turbine_id", "landed_at").agg(
+            F.count(F.lit(1)).alias("readings"), F.count(p).alias("po_count"), F.sum(p).alias("po_sum"), F.min(p).alias("min_power"), F.max(p).alias("max_power")
         )
+        before = self._totals(batch_id - 1)
+        rows = delivered.withColumn("new", F.lit(True)).unionByName(before.withColumn("new", F.lit(False)))
+        so_far = Window.partitionBy("turbine_id").orderBy("new", "landed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = [F.sum(c).over(so_far).alias(c) for c in ("readings", "po_count", "po_sum")]
+        running = rows.select("turbine_id", "landed_at", "new", *sums, F.min("min_power").over(so_far).alias("min_power"), F.max("max_power").over(so_far).alias("max_power"))
+        write_batch_partition(running.where("new").drop("new"), f"{self.state}/versions", batch_id)
+        changed = self._versions().where(F.col("batch_id") == batch_id).drop("batch_id")
+        self._latest(before.unionByName(changed)).write.mode("overwrite").parquet(self._folder(batch_id))
+        self.log.record(batch_id, None)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.state}/totals-{batch_id % 2}"
+
+    def _totals(self, batch_id: int) -> DataFrame:
+        """Every turbine's totals after a micro-batch, this one or the one before it."""
+        return read_or_empty(self.spark, self._folder(batch_id), TOTALS_SCHEMA)
+
+    def _versions(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.state}/versions", T.StructType([*TOTALS_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
 
-    def run(self) -> None:
-        run_available(self.aggregated(), self.checkpoint, self.handle, outputMode="complete")
+    @staticmethod
+    def _latest(totals: DataFrame) -> DataFrame:
+        """The last totals of each turbine: those that count most readings, as every delivery adds some."""
+        names = [f.name for f in TOTALS_SCHEMA.fields if f.name != "turbine_id"]
+        return totals.groupBy("turbine_id").agg(F.max_by(F.struct(*names), "readings").alias("last")).select("turbine_id", "last.*")
 
-    def handle(self, totals: DataFrame, batch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(f"{self.state}/stats")
+    def published(self, totals: DataFrame) -> DataFrame:
+        """The published table as the totals of all turbines give it."""
+        mean = F.when(F.col("po_count") > 0, F.col("po_sum") / F.col("po_count"))
+        return totals.select("turbine_id", "readings", "min_power", "max_power", mean.alias("avg_power"))
 
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/stats")
+    def deliveries(self) -> DataFrame:
+        """The deliveries after which the table was published."""
+        return self._versions().select("landed_at").distinct()
 
+    def result(self, delivery: dt.datetime | None = None) -> DataFrame:
+        """The table after the last delivery, or as it was after an earlier one."""
+        if delivery is None:
+            return self.published(self._totals(self.log.last() or 0))
+        earlier = F.col("landed_at").isNull() | (F.col("landed_at") <= ntz(delivery))
+        return self.published(self._latest(self._versions().drop("batch_id").where(earlier)))
 
-class AnomalyRefresh(RunningStats):
-    """Republish the fleet two-sigma anomaly table after every micro-batch of deliveries."""
 
-    def handle(self, totals: DataFrame, batch_id: int) -> None:
-        means = totals.select("turbine_id", F.col("avg_power").alias("turbine_mean"))
-        anomalies_from_means(means).write.mode("overwrite").parquet(f"{self.state}/anomalies")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/anomalies")
+class AnomalyRefresh(RunningStats):
+    """The fleet two-sigma anomaly table, published as a new version after every delivery."""
 
+    def published(self, totals: DataFrame) -> DataFrame:
+        return anomalies_from_means(super().published(totals).select("turbine_id", F.col("avg_power").alias("turbine_mean")))

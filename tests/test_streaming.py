@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from gustline.model import LANDED_SCHEMA
+from gustline.operators.power import power_anomalies, power_stats
 from gustline.streaming import readings as streams
 from tests.helpers import canon, ts
 
@@ -84,6 +87,38 @@ def test_running_stats_survive_restart(spark, tmp_folder):
     assert out[1]["readings"] == 6 and out[1]["max_power"] == 4.5 and out[2]["readings"] == 3
 
 
+def test_every_delivery_of_a_micro_batch_publishes_its_own_tables(spark, tmp_folder):
+    d = _deliveries()
+    _arrive(spark, f"{tmp_folder}/incoming", d[:3], 0)
+    for cls in (streams.RunningStats, streams.AnomalyRefresh):
+        job = cls(spark, f"{tmp_folder}/incoming", f"{tmp_folder}/{cls.__name__}", files_per_batch=3)
+        job.run()
+        assert job.deliveries().count() == 3 and job.log.last() == 0
+        for i in range(3):
+            so_far = spark.createDataFrame([r for rows in d[: i + 1] for r in rows], LANDED_SCHEMA)
+            if cls is streams.RunningStats:
+                want = power_stats(so_far).join(so_far.groupBy("turbine_id").agg(F.count("*").alias("readings")), "turbine_id")
+                want = want.select("turbine_id", "readings", "min_power", "max_power", "avg_power")
+            else:
+                want = power_anomalies(so_far)
+            assert canon(job.result(d[i][0][-1]).collect()) == canon(want.collect())
+        assert canon(job.result().collect()) == canon(want.collect())
+
+
+def test_repeated_micro_batch_counts_once(spark, tmp_folder):
+    first, second = (spark.createDataFrame(rows, LANDED_SCHEMA) for rows in _deliveries()[:2])
+    job = streams.RunningStats(spark, f"{tmp_folder}/incoming", f"{tmp_folder}/state")
+    for i, batch in enumerate([first, second, second]):
+        job.handle(batch, min(i, 1))
+    assert {r["turbine_id"]: r["readings"] for r in job.result().collect()} == {1: 3, 2: 1}
+
+
+def test_marks_of_deliveries_ignore_their_own_rows(spark, tmp_folder):
+    out = _run_two_waves(spark, tmp_folder, streams.DeliveryMarks).result().orderBy("landed_at").collect()
+    hour, later = ts("2025-03-01 01:00:00"), ts("2025-03-05 00:00:00")
+    assert [r["mark"] for r in out] == [None, hour, hour, later, later]
+
+
 def test_hourly_power_emits_closed_hours_once_with_final_values(spark, tmp_folder):
     job = _run_two_waves(spark, tmp_folder, streams.HourlyFleetPower)
     final = {r["hour_start"]: (r["readings"], r["avg_power"]) for r in job.result().collect()}
