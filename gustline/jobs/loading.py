@@ -12,12 +12,13 @@ from gustline.jobs.power import _CLEAN_DIRECTION, _CLEAN_POWER, _CLEAN_SPEED
 from gustline.jobs.quality import PERIOD_END, PERIOD_START
 from gustline.model import EXTRACT_COLUMNS, FACT_COLUMNS
 from gustline.operators import cleaning
+from gustline.operators.joins import materialised
 from gustline.functions.time import ntz, on_day
 from gustline.plans import history
 from gustline.plans.batches import BatchRun, landing_dates
 from gustline.plans.replay import replay_days, replay_landings
 from gustline.plans.rollup import PowerRollup
-from gustline.plans.stores import FactTable, WatermarkStore
+from gustline.plans.stores import FactTable, WatermarkStore, read_or_empty
 from gustline.sources.tables import overwrite_parquet, read_back, work_folder
 
 # Watermark of the example gap fill: the day before the fleet-wide outage.
@@ -41,6 +42,24 @@ SELECT landing_date, MAX(latest) OVER (ORDER BY landing_date ROWS UNBOUNDED PREC
 FROM per_landing
 """
 
+LANDING_RUN_LOG_SQL = f"""
+WITH marks AS (
+  SELECT landing_date, watermark_date AS w, LAG(watermark_date) OVER (ORDER BY landing_date) AS wb FROM ({ADVANCE_WATERMARK_SQL}) x
+), r AS (
+  SELECT landing_date, w, wb, CAST(timestamp AS DATE) AS d FROM readings JOIN marks ON CAST(landed_at AS DATE) = landing_date
+), runs AS (
+  SELECT landing_date, wb, w, COUNT(*) AS landed_rows, COUNT(*) FILTER (d <= landing_date AND (wb IS NULL OR d > wb)) AS loaded_rows,
+         COUNT(*) FILTER (d IS NULL) AS no_timestamp, COUNT(*) FILTER (d > landing_date) AS future,
+         COUNT(*) FILTER (d <= landing_date AND d <= wb) AS late, MIN(d) FILTER (d <= landing_date AND d > wb) AS first_new
+  FROM r GROUP BY ALL
+)
+SELECT landing_date, landed_rows, loaded_rows, no_timestamp, future, late,
+       CASE WHEN first_new - wb > 1 THEN (first_new - wb - 1) * (
+         SELECT COUNT(*) FROM r WHERE d = runs.wb AND d <= r.landing_date AND (r.wb IS NULL OR d > r.wb)) ELSE 0 END AS imputed_rows,
+       wb AS watermark_before, w AS watermark_after
+FROM runs
+"""
+
 LATE_ROWS_REPORT_SQL = f"""
 WITH marks AS (
   SELECT landing_date, LAG(watermark_date) OVER (ORDER BY landing_date) AS watermark_date
@@ -189,15 +208,43 @@ GROUP BY turbine_id
 """
 
 
+def load_history(spark: SparkSession, folder: str, root: str) -> tuple[FactTable, WatermarkStore]:
+    """Replace the fact table under ``root`` by that of all daily landings at once, then store their watermarks.
+
+    A stop in between leaves the earlier watermark in force, and a rerun starts afresh.
+    The daily run can go on from what this leaves.
+    """
+    readings = inputs.readings(spark, folder)
+    fact, watermark = FactTable(spark, f"{root}/wtdata"), WatermarkStore(spark, f"{root}/watermark")
+    fact.replace(replay_landings(readings, inputs.ranges(spark, folder)))
+    watermark.rebuild(history.landing_log(readings))
+    return fact, watermark
+
+
+def replay_landings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table rebuilt from all daily landings in one plan, as running them one by one would leave it."""
+    return load_history(spark, folder, work_folder(spark, "replay"))[0].read()
+
+
 def advance_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """The high-water reading date after each daily landing.
+    """The stored log of watermarks after all landings are loaded: the latest reading date after each of them.
 
-    Computed for all landings at once as a running maximum; it equals the
-    log that ``BatchRun`` keeps, which stores the watermark only after a
-    landing is appended, leaves it unchanged for an empty landing and starts
-    from no watermark (a first run).
+    An empty landing leaves the watermark unchanged; before the first load there is none.
     """
-    return history.watermark_after_each_landing(inputs.readings(spark, folder))
+    _, watermark = load_history(spark, folder, work_folder(spark, "watermarks"))
+    return watermark.log().select("landing_date", "watermark_date")
+
+
+def landing_run_log(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The stored log of daily runs: what landed, what was loaded, skipped or imputed, and how the watermark moved.
+
+    Landings that the log at ``path`` does not hold yet are added to it; those that it holds stay as they were.
+    """
+    path = path or work_folder(spark, "run_log")
+    runs = history.landing_log(inputs.readings(spark, folder)).drop("first_date")
+    logged = read_or_empty(spark, path, runs.schema)
+    materialised(runs.join(logged, "landing_date", "left_anti")).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(runs.schema).parquet(path)
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,10 +285,14 @@ def clamp_readings(spark: SparkSession, folder: str) -> DataFrame:
     return fact.read().select(*EXTRACT_COLUMNS, "wind_speed_cleaned", "wind_direction_cleaned", "power_output_cleaned")
 
 
+def credible(readings: DataFrame) -> DataFrame:
+    """Readings with a timestamp that is not dated after their landing."""
+    return readings.where(F.col("timestamp").isNotNull() & (F.to_date("timestamp") <= F.to_date("landed_at")))
+
+
 def full_refresh_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the fact table from all landed readings in one first-run load and reset the watermark."""
-    readings = inputs.readings(spark, folder)
-    loadable = readings.where(F.col("timestamp").isNotNull() & (F.to_date("timestamp") <= F.to_date("landed_at")))
+    loadable = credible(inputs.readings(spark, folder))
     root = work_folder(spark, "full_refresh")
     fact = FactTable(spark, f"{root}/wtdata")
     fact.replace(cleaning.to_fact(loadable, inputs.ranges(spark, folder), is_missing=False))

@@ -12,7 +12,7 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,6 +166,23 @@ class WatermarkStore:
         log = self.log().where(F.col("first_date").isNotNull() & (F.col("entry") > entry))
         return [(r["first_date"], r["last_date"]) for r in log.select("first_date", "last_date").distinct().collect()]
 
+    def rebuild(self, runs: DataFrame) -> None:
+        """Replace the log by that of a whole history of landings, given as landing_date, first_date and watermark_after.
+
+        Nothing counts as published, so the next run publishes every date.
+        """
+        entry = F.row_number().over(Window.orderBy("landing_date"))
+        values = {
+            "watermark_date": F.col("watermark_after"),
+            "landing_date": F.col("landing_date"),
+            "first_date": F.col("first_date"),
+            "last_date": F.when(F.col("first_date").isNotNull(), F.col("watermark_after")),
+            "entry": entry,
+            "published_entry": F.lit(None),
+        }
+        log = runs.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in WATERMARK_SCHEMA.fields])
+        log.coalesce(1).write.mode("overwrite").parquet(self.path)
+
     def reset(self, watermark: dt.date | None, landing: dt.date | None = None) -> None:
         """Replace the log, e.g. after a full refresh."""
         rows = [] if watermark is None else [(watermark, landing, None, None, None, None)]

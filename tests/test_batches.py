@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions.time import ntz
 from gustline.operators.cleaning import to_fact
 from gustline.plans.batches import BatchRun, landing_dates, landing_rows
-from gustline.plans.history import late_rows, watermark_after_each_landing
+from gustline.plans.history import landing_log, late_rows, watermark_after_each_landing
 from gustline.plans.replay import replay_days, replay_landings
 from tests.helpers import canon, raw, readings
 
@@ -53,6 +53,31 @@ def test_runner_equals_replay_without_lookback(spark, tmp_folder):
     assert set(stats) == {1, 2, None}
 
 
+def test_daily_runs_go_on_from_a_history_loaded_at_once(spark, tmp_folder):
+    df = _landings(spark)
+    *earlier, last = landing_dates(df)
+    before = df.where(F.to_date("landed_at") <= F.lit(earlier[-1]))
+    run = BatchRun(spark, tmp_folder)
+    run.fact.replace(replay_landings(before))
+    run.watermark.rebuild(landing_log(before))
+    resumed = BatchRun(spark, tmp_folder)
+    resumed.run_landings(df, [last])
+    assert canon(resumed.fact.read().collect()) == canon(replay_landings(df).collect())
+    assert {r["turbine_id"] for r in resumed.publication.stats().collect()} == {1, 2, None}
+
+
+def test_log_tells_what_each_landing_loaded_skipped_and_imputed(spark):
+    rows = landing_log(_landings(spark)).drop("first_date").orderBy("landing_date").collect()
+    day = [None, *(dt.date(2025, 3, d) for d in range(1, 10))]
+    assert [tuple(r) for r in rows] == [
+        (day[2], 7, 7, 0, 0, 0, 0, None, day[1]),
+        (day[3], 2, 0, 1, 1, 0, 0, day[1], day[1]),
+        (day[5], 2, 2, 0, 0, 0, 14, day[1], day[4]),
+        (day[6], 3, 1, 0, 0, 2, 0, day[4], day[5]),
+        (day[9], 2, 2, 0, 0, 0, 0, day[5], day[8]),
+    ]
+
+
 def test_runner_equals_replay_with_lookback(spark, tmp_folder):
     df = _landings(spark)
     run = _run(spark, tmp_folder, df, lookback=7)
