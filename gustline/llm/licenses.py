@@ -1,13 +1,18 @@
-"""License notices in documents, found by diagonal voting.
+"""License texts in documents, found by diagonal voting.
 
 Every pair of consecutive words of a document is joined with the word pairs of
 known license texts.  A match at word p of the document and word q of a license
 text votes for the diagonal p - q, the place where that text would begin.  A
-verbatim notice gathers all its votes on one diagonal; a notice with words
-added or left out spreads them over neighbouring diagonals, which are merged.
-A merged span counts when it holds enough of the license text's pairs.
+verbatim text gathers all its votes on one diagonal; one with words
+added or left out spreads them over neighbouring diagonals.  So the votes of a narrow
+band of diagonals are taken together, and a band counts when it holds enough of the
+text's pairs.  As a band lets no pair stray far from its place, the same words in
+another order do not add up.
 
-Each task reads its own documents, joins them with the few hundred pairs of
+Long texts are cut into parts that vote on their own: a document that quotes
+only the end of a license is found as well.
+
+Each task reads its own documents, joins them with the thousand or so pairs of
 the license texts and passes on only documents' keys and matches, so a
 document's words never leave their task.
 """
@@ -26,7 +31,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class License:
-    """A known text (lower-case words), its label, and the share of its word pairs that a span must hold."""
+    """A known text (lower-case words), its label, and the share of a part's word pairs that a span must hold."""
 
     label: str
     words: str
@@ -52,26 +57,90 @@ NOTICES = (
     License("cc", "licensed under cc by", 1.0),
 )
 
+# What follows these openings in the full texts: grants, conditions and disclaimers.
+TERMS = (
+    License(
+        "mit",
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish"
+        " distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to"
+        " the following conditions the above copyright notice and this permission notice shall be included in all copies or substantial portions"
+        " of the software the software is provided as is without warranty of any kind express or implied including but not limited to the"
+        " warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders"
+        " be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in"
+        " connection with the software or the use or other dealings in the software",
+    ),
+    License(
+        "apache",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"
+        " without warranties or conditions of any kind either express or implied see the license for the specific language governing permissions"
+        " and limitations under the license",
+    ),
+    License(
+        "gpl",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of"
+        " merchantability or fitness for a particular purpose see the gnu general public license for more details you should have received a copy"
+        " of the gnu general public license along with this program",
+    ),
+    License(
+        "bsd",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"
+        " redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the"
+        " documentation and or other materials provided with the distribution",
+    ),
+    License(
+        "bsd",
+        "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not"
+        " limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall the"
+        " copyright holder or contributors be liable for any direct indirect incidental special exemplary or consequential damages including but"
+        " not limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on"
+        " any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the"
+        " use of this software even if advised of the possibility of such damage",
+    ),
+    License(
+        "isc",
+        "the software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of"
+        " merchantability and fitness in no event shall the author be liable for any special direct indirect or consequential damages or any"
+        " damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious action"
+        " arising out of or in connection with the use or performance of this software",
+    ),
+)
+
+PART = 64  # words of a part at most: its pairs are kept as the bits of one number
+BAND = 12  # diagonals that the votes of a part of this length may spread over
+
+
+def _parts(words: list[str]) -> list[list[str]]:
+    """A text cut into the fewest parts of like length."""
+    n = -(-len(words) // PART)
+    cuts = [len(words) * i // n for i in range(n + 1)]
+    return [words[a:b] for a, b in zip(cuts, cuts[1:])]
+
 
 def _license_pairs(spark: SparkSession, licenses: tuple[License, ...]) -> DataFrame:
-    """The word pairs of the license texts with their place; at most 63 pairs a text, a bit each."""
+    """The word pairs of all parts of the license texts, with their place in the part.
+
+    ``step`` is what one diagonal counts of ``BAND``: votes may spread over a fifth of a part's
+    length, and not at all where every pair must be held.
+    """
     rows = []
     for i, license_ in enumerate(licenses):
         words = license_.words.split()
-        if not 2 <= len(words) <= 64:
-            raise ValueError(f"a license text has 2 to 64 words: {license_.words!r}")
-        slack = 0 if license_.share == 1 else len(words) // 5
-        rows += [(i, license_.label, slack, len(words) - 1, license_.share, q, a, b) for q, (a, b) in enumerate(zip(words, words[1:]))]
-    schema = "license int, label string, slack int, pairs int, share double, place int, a string, b string"
+        if len(words) < 2:
+            raise ValueError(f"a license text has two words at least: {license_.words!r}")
+        for part, held in enumerate(_parts(words)):
+            step = BAND + 1 if license_.share == 1 else BAND // max(1, len(held) // 5)
+            rows += [(i, part, license_.label, step, len(held) - 1, license_.share, q, a, b) for q, (a, b) in enumerate(zip(held, held[1:]))]
+    schema = "license int, part int, label string, step int, pairs int, share double, place int, a string, b string"
     return spark.createDataFrame(rows, schema).withColumn("pair", F.xxhash64("a", "b"))
 
 
-def license_spans(documents: DataFrame, licenses: tuple[License, ...] = PHRASES + NOTICES) -> DataFrame:
+def license_spans(documents: DataFrame, licenses: tuple[License, ...] = PHRASES + NOTICES + TERMS) -> DataFrame:
     """Licenses found in documents (doc_id, text), one row per distinct document.
 
     Returns doc_id, text_hash, copies (rows with this id and text), n_words and
     ``spans``: an array of (license, label, first_word, coverage), in which
-    ``license`` is the place in ``licenses`` and words count from 0.  A null
+    ``license`` is the place in ``licenses`` and words count from 0; each part of a
+    long text is a span of its own, and ``first_word`` is the first word held.  A null
     text is an empty one; documents without words or licenses have no spans.
     """
     lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -85,23 +154,29 @@ def license_spans(documents: DataFrame, licenses: tuple[License, ...] = PHRASES
         F.size("words").alias("n_words"),
         F.posexplode(F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("x"), F.col("words").alias("y"))).alias("at", "zip"),
     ).select("doc_id", "text_hash", "n_words", "at", F.col("zip.x").alias("x"), F.col("zip.y").alias("y"))
-    known = F.broadcast(_license_pairs(documents.sparkSession, licenses))  # a few hundred rows, given in the code
+    known = F.broadcast(_license_pairs(documents.sparkSession, licenses))  # a thousand rows or so, given in the code
+    document, text = ["doc_id", "text_hash", "n_words"], ["license", "part", "label", "step", "pairs", "share"]
     votes = (
         pairs.join(known, (F.xxhash64("x", "y") == known.pair) & (F.col("x") == known.a) & (F.col("y") == known.b), "left")
         .where("license is not null or at = 0")
-        .groupBy("doc_id", "text_hash", "n_words", "license", "label", "slack", "pairs", "share", (F.col("at") - 1 - F.col("place")).alias("diagonal"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("seen"), F.count("*").alias("copies"))
+        .groupBy(*document, *text, ((F.col("at") - 1 - F.col("place")) * F.col("step")).cast("long").alias("diagonal"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("seen"), F.min(F.col("at") - 1).alias("first_word"), F.count("*").alias("copies"))
     )
-    along = Window.partitionBy("doc_id", "text_hash", "license").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("slack")
+    along = Window.partitionBy("doc_id", "text_hash", "license", "part").orderBy("diagonal")
+    band = along.rangeBetween(0, BAND)
+    enough = votes.select(
+        *document, *text, "diagonal", "copies",
+        F.min("first_word").over(band).alias("first_word"),
+        (F.bit_count(F.bit_or("seen").over(band)) / F.col("pairs")).alias("coverage"),
+    ).where("license is null or coverage >= share")
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > BAND
     spans = (
-        votes.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        enough.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
         .withColumn("span", F.sum("apart").over(along))
-        .groupBy("doc_id", "text_hash", "n_words", "license", "label", "pairs", "share", "span")
-        .agg(F.min("diagonal").alias("first_word"), F.bit_count(F.bit_or("seen")).alias("held"), F.max("copies").alias("copies"))
-        .withColumn("coverage", F.col("held") / F.col("pairs"))
+        .groupBy(*document, *text, "span")
+        .agg(F.min("first_word").alias("first_word"), F.max("coverage").alias("coverage"), F.max("copies").alias("copies"))
     )
-    found = F.when(F.col("coverage") >= F.col("share"), F.struct("license", "label", "first_word", "coverage"))
+    found = F.when(F.col("license").isNotNull(), F.struct("license", "label", "first_word", "coverage"))
     return spans.groupBy("doc_id", "text_hash", "n_words").agg(
         F.max(F.when(F.col("license").isNull(), F.col("copies"))).alias("copies"), F.collect_list(found).alias("spans")
     )

@@ -4,6 +4,7 @@ All texts, credentials and URLs are made up for the tests.
 """
 
 import os
+import random
 import re
 import zlib
 from itertools import combinations
@@ -180,6 +181,38 @@ def test_license_phrases_and_notices(spark, documents):
     assert spans[2, 0]["spans"] == [] and licenses.license_spans(documents).count() == 10
 
 
+def test_license_parts_are_found_in_order_only(spark):
+    terms = {t.label: t.words.split() for t in licenses.TERMS[:4]}
+    bsd = next(n.words.split() for n in licenses.NOTICES if n.label == "bsd")
+    backwards = [w for i in range(len(bsd) - 2, -1, -2) for w in bsd[i : i + 2]]
+    rng = random.Random(3)
+    changed = ["other" if rng.random() < 0.08 else w for w in terms["mit"]]
+    texts = {
+        "all": (["so"] * 5 + terms["mit"], {"mit"}, 5),
+        "end": (terms["mit"][-50:], {"mit"}, 2),  # where the last part of the text begins
+        "changed": (changed, {"mit"}, None),
+        "two": (terms["gpl"] + ["x"] * 70_000 + terms["apache"], {"gpl", "apache"}, 0),
+        "backwards": (backwards, set(), None),
+        "shuffled": (rng.sample(terms["mit"], len(terms["mit"])), set(), None),
+    }
+    rows = [(i, " ".join(words)) for i, (words, _, _) in enumerate(texts.values())]
+    found = {r["doc_id"]: r["spans"] for r in licenses.license_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, (name, (_, labels, first)) in enumerate(texts.items()):
+        assert {s["label"] for s in found[i]} == labels, name
+        assert all(s["first_word"] >= 0 for s in found[i]), name
+        assert first is None or min(s["first_word"] for s in found[i]) == first, name
+
+
+def test_license_phrases_match_a_plain_search(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["MIT", "license", "apache", "general", "public", "x"], k=rng.randrange(60)))) for i in range(60)]
+    found = licenses.license_spans(spark.createDataFrame(rows, "doc_id bigint, text string"), licenses.PHRASES).collect()
+    for r in found:
+        words = rows[r["doc_id"]][1].lower().split()
+        want = [(p.label, at) for p in licenses.PHRASES for at in range(len(words)) if words[at : at + len(p.words.split())] == p.words.split()]
+        assert sorted((s["label"], s["first_word"]) for s in r["spans"]) == sorted(want)
+
+
 def test_credentials_match_python_regular_expressions(spark):
     texts = ["password = 'abcdefgh1'; é token:short", "x" + "0123456789abcdef" * 3, "AKIA" + "Z9" * 8 + " AKIA12", None, "", "api_key=" + "a1" * 20]
     found = credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
