@@ -8,12 +8,11 @@ so a stopped stream resumes where it stopped.
 
 Two kinds of streaming jobs live here:
 
-* native stateful aggregations (running statistics, anomaly refresh, landed
-  CSV files into a partitioned file sink), where Spark's state store and
-  sink logs give exactly-once results;
+* landed CSV files into a partitioned file sink, where Spark's sink log gives exactly-once results;
 * ``foreachBatch`` jobs whose rules depend on the order of deliveries inside
   a micro-batch (lateness against the latest timestamp of earlier
-  deliveries, first delivery of a key wins).  Their outputs are written into
+  deliveries, first delivery of a key wins, statistics and anomalies published
+  after every delivery).  Their outputs are written into
   ``batch_id=N`` partitions with dynamic partition overwrite and their
   carried values into a per-batch log, so a micro-batch replayed after a
   failure rewrites exactly what it wrote before.
