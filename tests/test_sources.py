@@ -164,6 +164,14 @@ def test_repartitioned_write_gives_exactly_the_files_asked_for(spark, tmp_folder
         assert spark.read.parquet(path).count() == rows
 
 
+def test_repartitioned_write_keeps_neighbouring_rows_in_one_file(spark, tmp_folder):
+    from gustline.sources.tables import overwrite_repartitioned
+
+    overwrite_repartitioned(spark.range(0, 103, 1, 3), f"{tmp_folder}/even", 4)
+    files = spark.read.parquet(f"{tmp_folder}/even").groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"), F.count("id"))
+    assert sorted(tuple(r)[1:] for r in files.collect()) == [(0, 24, 25), (25, 50, 26), (51, 76, 26), (77, 102, 26)]
+
+
 def test_landed_file_keeps_its_name(spark, tmp_folder):
     from gustline.sources.landed import read_landed_lines
 
