@@ -127,9 +127,9 @@ def data_completeness(readings: DataFrame, start: dt.date, end: dt.date) -> Data
     rows = readings.where(_in_period(start, end)).select(
         "turbine_id", reading_date().alias("reading_date"), F.hour("timestamp").alias("_hour")
     )
-    per_hour = rows.groupBy("turbine_id", "reading_date", "_hour").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = per_hour.groupBy("turbine_id", "reading_date").agg(
-        F.count(F.lit(1)).cast("int").alias("present_hours"), F.sum("_n").alias("_rows")
+    slot = F.call_function("shiftleft", F.lit(1), F.col("_hour"))  # one bit for each hour of the day
+    per_day = rows.groupBy("turbine_id", "reading_date").agg(
+        F.bit_count(F.bit_or(slot)).cast("int").alias("present_hours"), F.count(F.lit(1)).alias("_rows")
     )
     spans = per_day.groupBy("turbine_id").agg(F.min("reading_date").alias("_a"), F.max("reading_date").alias("_b"))
     calendar = spans.select("turbine_id", F.explode(F.sequence("_a", "_b")).alias("reading_date"))

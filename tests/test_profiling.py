@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 from gustline.operators import profiling
 from gustline.operators.sequence import with_previous
@@ -61,6 +62,13 @@ def test_completeness_fills_days_between_first_and_last(spark):
     assert out == {dt.date(2025, 3, 1): (2, 22, 1), dt.date(2025, 3, 2): (0, 24, 0), dt.date(2025, 3, 3): (1, 23, 0)}
 
 
+def test_completeness_never_groups_by_the_hour(spark):
+    """Hours hardly repeat, so tasks that group by them hold nearly every reading in memory."""
+    counted = profiling.data_completeness(readings(spark, [_r("2025-03-01 00:00:00")]), dt.date(2025, 3, 1), dt.date(2025, 4, 29))
+    groups = re.findall(r"Aggregate \[([^\]]*)\]", counted._jdf.queryExecution().optimizedPlan().toString())
+    assert groups and all(len(g.split(",")) <= 2 for g in groups)
+
+
 def test_latest_delivery_breaks_ties_with_nan_highest(spark):
     rows = [
         _r("2025-03-01 00:00:00", po=2.0, fn="a", la="2025-03-02 00:00:00"),
