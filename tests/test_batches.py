@@ -235,3 +235,18 @@ def test_a_gap_beyond_the_limit_stops_the_batch_before_anything_is_written(spark
     with pytest.raises(ValueError):
         run.run_batch(landing_rows(df, days[2]), days[2])
     assert run.fact.read().count() == before and run.watermark.current() == dt.date(2025, 3, 1)
+
+
+def test_landings_are_read_from_the_history_once(spark, tmp_folder):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(turbine):
+        seen.add(1)
+        return turbine
+
+    counted = F.udf(count, "bigint").asNondeterministic()
+    rows = [(f"2025-03-0{d} 01:00:00", 1, 10.0, 100, 2.0, "a", f"2025-03-0{d + 1} 00:30:00") for d in range(1, 4)]
+    history = readings(spark, rows).withColumn("turbine_id", counted("turbine_id"))
+    run = BatchRun(spark, tmp_folder, publish=False)
+    run.run_landings(history, [dt.date(2025, 3, d) for d in range(2, 5)])
+    assert run.fact.read().count() == 3 and seen.value == 3
