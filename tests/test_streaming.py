@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gustline.model import LANDED_SCHEMA
 from gustline.operators.power import power_anomalies, power_stats
 from gustline.streaming import readings as streams
+from gustline.streaming.common import with_marks
 from tests.helpers import canon, ts
 
 
@@ -144,3 +145,19 @@ def test_empty_later_fetch_removes_a_pages_records(spark, tmp_folder):
         spark.createDataFrame([row], FEED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/pages")
         job.run()
         assert job.result().count() == left
+
+
+def test_marks_take_one_pass_over_the_batch(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(dt.datetime(2025, 3, 1, h), dt.datetime(2025, 3, 2, h)) for h in range(3)]
+    schema = "timestamp timestamp_ntz, landed_at timestamp_ntz"
+    _, after, deliveries = with_marks(spark.createDataFrame(rows, schema).mapInArrow(count, schema), None)
+    assert after == rows[-1][0]
+    assert sorted((r["landed_at"], r["_mark"]) for r in deliveries.collect()) == [(rows[0][1], None), (rows[1][1], rows[0][0]), (rows[2][1], rows[1][0])]
+    assert computed.value == 3
