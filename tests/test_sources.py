@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.jobs import tables as table_jobs
 from gustline.sources import feed, landed
+from gustline.sources.tables import clustered, work_folder
 from tests.helpers import ts
 
 
@@ -199,3 +200,18 @@ def test_landed_files_become_named_tables_and_a_second_run_adds_new_days_only(sp
     days = load("b.csv", "2025-03-03 00:00:00,1,10,5,4.0", "2025-03-01 05:00:00,1,10,5,3.0")
     assert [(r["outputdate"].day, r["is_missing"], r["count"]) for r in days] == [(1, False, 1), (2, True, 1), (3, False, 1)]
     assert spark.table(names.stats).first()["max_power"] == 4.0 and spark.table(names.anomalies).count() == 1
+
+
+def test_clustering_computes_each_row_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id % 3 AS day", "id AS turbine_id").mapInArrow(count, "day long, turbine_id long")
+    path = work_folder(spark, "clustered")
+    clustered(rows, ["day"]).write.partitionBy("day").parquet(path)
+    assert spark.read.parquet(path).count() == 1000
+    assert computed.value == 1000
