@@ -104,3 +104,17 @@ def test_a_stopped_run_is_repeated_without_loss_or_repeats(spark, tmp_folder, mo
     # Once the watermark has moved, a file of the same day is late.
     assert got == want + ([("2025-03-03 01:00:00", False)] if stop != "publish" else [])
     assert spark.table(landing.names.stats).count() == 1
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    paths = [tmp_path / f"f{i}.csv" for i in range(60)]
+    for path in paths:
+        path.write_text("header\n2025-03-01 00:00:00,1,2,3,4\n")
+    spark.sparkContext.setJobGroup("lookup", "reading many files")
+    try:
+        assert landed.read_landed_folder(spark, [str(p) for p in paths]).count() == 60
+        status = spark.sparkContext.statusTracker()
+        stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("lookup") for s in status.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
