@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.hashing import mix, shingles, text_slices, text_words
-from gustline.llm.storage import components, read_table, stored
+from gustline.llm.storage import components, passing_folder, read_table, stored
 
 # Shingles are counted in this many groups of equal hash bits, a table of 1 MB however many there are.
 COUNTED_BITS = 18
@@ -195,12 +195,14 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
     index = _index(documents.where("doc_id is not null"), like, counts).repartition("shingle")
     # Whole postings, so that this and the join below read one and the same shuffle.
     posting = F.struct("id", "n", "rest")
-    met = index.groupBy("shingle").agg(F.min(posting).alias("low"), F.max(posting).alias("high")).where("low.id != high.id").select("shingle")
+    ends = index.groupBy("shingle").agg(F.min(posting).alias("low"), F.max(posting).alias("high"), F.count(F.lit(1)).alias("postings"))
+    # Most lists hold two sets that met by chance, of which many are too unlike in size or place to link.
+    possible = like.links(F.least("low.rest", "high.rest"), F.col("low.n"), F.col("high.n"))
+    met = ends.where((F.col("low.id") != F.col("high.id")) & ((F.col("postings") > 2) | possible)).select("shingle")
     firsts = known.groupBy("id").agg(F.min("doc_id").alias("first"))
-    lists = stored(index.join(met, "shingle").distinct().join(firsts, "id"), "lists")
-    links = _links(documents, known, lists, like)
-
-    roots = components(links).select(F.col("node").alias("id"), "root")
+    with passing_folder(documents.sparkSession, "set-join") as folder:
+        lists = stored(index.join(met, "shingle").distinct().join(firsts, "id"), "lists", folder)
+        roots = components(_links(documents, known, lists, like, folder)).select(F.col("node").alias("id"), "root")
     grouped = known.groupBy("id").agg(F.min("doc_id").alias("first")).join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     members = grouped.join(smallest, "root").select("id", "component_id")
@@ -209,22 +211,22 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
     )
 
 
-def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likeness) -> DataFrame:
-    """Enough linked pairs of set ids (a, b) to join all sets that links join."""
+def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likeness, folder: str) -> DataFrame:
+    """Enough linked pairs of set ids (a, b) to join all sets that links join; tables on the way go to ``folder``."""
     smallest = F.floor(F.col("n") * like.percent / 100)  # that a linked set can be
     often = lists.groupBy("id", "n").count().where(_met_enough(F.col("count"), smallest, smallest)).select("id")
-    texts = stored(_set_texts(documents, sets, often, like), "texts")
+    texts = stored(_set_texts(documents, sets, often, like), "texts", folder)
     pivots = lists.groupBy("shingle").agg(F.min(F.struct("first", F.col("id").alias("a"), F.col("n").alias("n_a"))).alias("pivot")).select("shingle", "pivot.a", "pivot.n_a")
     similar_size = F.least("n", "n_a") * 2 >= F.greatest("n", "n_a")
     to_pivot = lists.join(pivots, "shingle").where((F.col("id") != F.col("a")) & similar_size)
     to_pivot = to_pivot.groupBy("a", F.col("id").alias("b"), "n_a", "n").count().where(_met_enough(F.col("count"), F.col("n_a"), F.col("n"))).select("a", "b")
-    compared = stored(_compare(to_pivot, texts, like), "compared")
+    compared = stored(_compare(to_pivot, texts, like), "compared", folder)
     linked = compared.where(like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
     # Each set's home is the pivot that it differs from least; pivots that are homes are their own.
     nearest = compared.where("added is not null").groupBy("b").agg(F.min(F.struct((F.size("added") + F.size("missing")).alias("d"), F.col("a"))).alias("near")).select("b", F.col("near.a").alias("a"))
     homes = nearest.select(F.col("a").alias("id")).distinct()
-    near = stored(compared.join(nearest, ["a", "b"]).join(homes.withColumnRenamed("id", "b"), "b", "left_anti"), "near")
+    near = stored(compared.join(nearest, ["a", "b"]).join(homes.withColumnRenamed("id", "b"), "b", "left_anti"), "near", folder)
     linked = linked.unionByName(_linked_near_pivots(near, like))
 
     found = components(linked).select(F.col("node").alias("id"), "root")
@@ -233,7 +235,8 @@ def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likene
         lists.join(home, "id", "left").join(found, "id", "left").select(
             "shingle", "id", "n", "rest", F.coalesce("home", "id").alias("home"), F.coalesce("root", "id").alias("root")
         ),
-        "lists",
+        "placed",
+        folder,
     )
     return linked.unionByName(_linked_across(placed, texts, like))
 

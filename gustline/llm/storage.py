@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,17 +17,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame to the shared work folder and read it back.
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write a DataFrame to the shared work folder, or a folder in it, and read it back.
 
     Later steps start from the files: a lost executor costs no recomputation
     of what came before, and every reader sees the same rows.
     """
-    path = work_folder(df.sparkSession, name)
+    path = f"{folder}/{name}" if folder else work_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for tables that nothing reads any more when the block ends; their space is then free again."""
+    folder = work_folder(spark, name)
+    yield folder
+    spark.range(0).write.mode("overwrite").parquet(folder)  # takes the place of all tables in it
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: (node, root), root the smallest node reachable.
 

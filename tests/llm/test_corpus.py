@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gustline.llm import credentials, decontamination, fingerprints, languages, licenses, mixing, page_text, set_join, token_files, url_rules
+from gustline.llm import credentials, decontamination, fingerprints, languages, licenses, mixing, page_text, set_join, storage, token_files, url_rules
 from gustline.llm.hashing import text_slices, text_words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, target string"
@@ -256,6 +256,23 @@ def test_loosely_written_pages_keep_their_text():
     assert page_text.render("<p>x<svg><title/><defs/><desc>no</desc><path d='M0'/><text>Label</text><text>two</text></svg><p>y") == "x\nLabel\ntwo\n\ny"
 
 
+def test_sets_too_unlike_in_size_to_link_are_not_listed_and_tables_on_the_way_go(spark, monkeypatch):
+    kept = {}
+
+    def stored(df, name, folder=None):
+        table = storage.stored(df, name, folder)
+        kept[name] = (table.count(), folder)
+        return table
+
+    monkeypatch.setattr(set_join, "stored", stored)
+    parts = [" ".join(WORDS[i : i + 4]) for i in range(0, 118, 2)]  # each shares two shingles with the whole
+    texts = list(enumerate([BASE, *parts]))
+    found = set_join.jaccard_components(spark.createDataFrame(texts, "doc_id bigint, text string"), set_join.Likeness(3, 90))
+    assert all(r["component_id"] == r["doc_id"] for r in found.collect())
+    count, folder = kept["lists"]
+    assert count == 0 and spark.read.parquet(folder).isEmpty()
+
+
 def test_near_fingerprints_match_brute_force(spark, documents):
     rng = np.random.default_rng(3)
     prints = [rng.bytes(16)] + [bytes(16)]
