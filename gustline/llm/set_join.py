@@ -20,12 +20,16 @@ near copies leave in the index:
   at all between sets that the pivot already joins.
 
 Sets near different pivots are compared in full where their lists' blocks meet.
+
+Most sets that meet do so by chance, the more of them the larger the index.  So each set
+has a short row of bits, by which two sets differ in at least so many shingles as their
+bits differ.  Only texts of sets that may still be near are fetched and compared.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +54,27 @@ def _met_enough(lists: Column, a: Column, b: Column) -> Column:
     return lists > F.least(F.floor(a / 30), F.floor(b / 30), F.lit(3))
 
 
+def _bits(s: np.ndarray) -> np.ndarray:
+    """For each of at least len(s) places, whether an odd number of the set's shingles fall on it; 64 places a number."""
+    size = 64 << ((len(s) - 1) // 64).bit_length() if len(s) else 64
+    odd = np.bincount((s & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _least_difference(x: Column, y: Column) -> Column:
+    """In how many shingles two sets with these bits differ at least; 0 if one has over twice as many bits."""
+
+    def differing(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda a, b: a.bitwiseXOR(b))
+
+    def halved(bits: Column, size: Column) -> Column:
+        return F.when(F.size(bits) == size, bits).otherwise(differing(F.slice(bits, F.lit(1), size), F.slice(bits, size + 1, size)))
+
+    size = F.least(F.size(x), F.size(y))
+    odd = F.aggregate(differing(halved(x, size), halved(y, size)), F.lit(0), lambda n, word: n + F.bit_count(word))
+    return F.when(F.greatest(F.size(x), F.size(y)) <= size * 2, odd).otherwise(0)
+
+
 @dataclass(frozen=True)
 class Likeness:
     """Sets of ``words``-word shingles, linked at a Jaccard similarity of ``percent`` or more."""
@@ -61,6 +86,10 @@ class Likeness:
         """Whether sets of a and b shingles link when they share so many."""
         return shared * 100 >= (a + b - shared) * self.percent
 
+    def may_link(self, difference: Column, a: Column, b: Column) -> Column:
+        """Whether sets of a and b shingles can link when they differ in at least so many."""
+        return self.links((a + b - difference) / 2, a, b)
+
     def prefix(self, n: int) -> int:
         """How many of a set's n shingles to index so that linked sets share ``meetings`` of them."""
         return n - -(-n * self.percent // 100) + meetings(n) if n else 0
@@ -85,21 +114,22 @@ def _group(shingle: np.ndarray) -> np.ndarray:
 
 
 def _describe_sets(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """A row (doc_id, n, id) for each document, and a row (part, count) for each group of shingles that a task met."""
-    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n", "id", "part", "count")])
+    """A row (doc_id, n, id, bits) for each document, and a row (part, count) for each group of shingles that a task met."""
+    schema = pa.schema([(c, pa.list_(pa.int64()) if c == "bits" else pa.int64()) for c in ("doc_id", "n", "id", "bits", "part", "count")])
     counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
     for batch in batches:
-        n, ids = [], []
+        n, ids, bits = [], [], []
         for s in _sets(batch.column("text"), k):
             n.append(len(s))
             ids.append(_set_id(s))
+            bits.append(_bits(s))
             np.add.at(counts, _group(s), 1)
         none = pa.nulls(len(n), pa.int64())
-        arrays = [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), none, none]
+        arrays = [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(bits, schema.field("bits").type), none, none]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
     met = np.flatnonzero(counts)
     none = pa.nulls(len(met), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, none, pa.array(met), pa.array(counts[met])], schema=schema)
+    yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(met), schema.field("bits").type), pa.array(met), pa.array(counts[met])], schema=schema)
 
 
 def _index(documents: DataFrame, like: Likeness, counts: np.ndarray) -> DataFrame:
@@ -158,9 +188,28 @@ def _compare(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     return both.mapInArrow(compared, "a bigint, b bigint, n_a bigint, n_b bigint, shared bigint, added array<bigint>, missing array<bigint>")
 
 
-def _set_texts(documents: DataFrame, sets: DataFrame, ids: DataFrame, like: Likeness) -> DataFrame:
-    """One text for each of the given sets, (id, text): that of the smallest doc_id."""
-    wanted = sets.join(ids, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+def _perhaps_near(pairs: DataFrame, sets: DataFrame, near: Callable[[Column], Column]) -> DataFrame:
+    """The pairs (a, b) of set ids that are near by the least number of shingles in which they differ."""
+    a = sets.select(F.col("id").alias("a"), F.col("bits").alias("bits_a"))
+    b = sets.select(F.col("id").alias("b"), F.col("bits").alias("bits_b"))
+    return pairs.join(a, "a").join(b, "b").where(near(_least_difference(F.col("bits_a"), F.col("bits_b")))).select("a", "b")
+
+
+def _only_marked(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents with a wanted doc_id, and few others, found without a shuffle.
+
+    Each wanted doc_id marks one of 2**24 places, which every task gets as a table of a fixed size.
+    """
+    place = F.xxhash64("doc_id")
+    group, mark = F.shiftrightunsigned(place, 64 - COUNTED_BITS), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    marks = wanted.groupBy(group.alias("group")).agg(F.bit_or(mark).alias("marks"))
+    return documents.withColumn("group", group).join(F.broadcast(marks), "group").where(F.col("marks").bitwiseAND(mark) != 0).drop("group", "marks")
+
+
+def _set_texts(documents: DataFrame, sets: DataFrame, pairs: DataFrame, like: Likeness) -> DataFrame:
+    """One text for each set of the given pairs, (id, text): that of the smallest doc_id."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = sets.join(ids, "id").select("id", F.col("first").alias("doc_id"))
     schema = pa.schema([("id", pa.int64()), ("text", pa.string()), ("made", pa.int64())])
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +218,7 @@ def _set_texts(documents: DataFrame, sets: DataFrame, ids: DataFrame, like: Like
             found = np.array([_set_id(s) for s in _sets(texts, like.words)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("id"), texts, pa.array(found.view(np.int64))], schema=schema)
 
-    rows = documents.select("doc_id", "text").join(wanted, "doc_id").select("id", "text")
+    rows = _only_marked(documents.select("doc_id", "text"), wanted).join(wanted, "doc_id").select("id", "text")
     # Rows that repeat a doc_id may hold another text; the set's own is kept.
     return rows.mapInArrow(made, "id bigint, text string, made bigint").where("id = made").dropDuplicates(["id"]).select("id", "text")
 
@@ -184,9 +233,9 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     k = like.words
-    columns = "doc_id bigint, n bigint, id bigint, part bigint, count bigint"
+    columns = "doc_id bigint, n bigint, id bigint, bits array<bigint>, part bigint, count bigint"
     described = stored(documents.mapInArrow(lambda batches: _describe_sets(batches, k), columns), "sets")
-    sets = described.where("n is not null").select("doc_id", "n", "id")
+    sets = described.where("n is not null").select("doc_id", "n", "id", "bits")
     known = sets.where("doc_id is not null and n > 0")
     counts = np.zeros(1 << COUNTED_BITS, dtype=np.int64)
     for part, count in described.where("part is not null").groupBy("part").agg(F.sum("count")).collect():
@@ -199,10 +248,10 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
     # Most lists hold two sets that met by chance, of which many are too unlike in size or place to link.
     possible = like.links(F.least("low.rest", "high.rest"), F.col("low.n"), F.col("high.n"))
     met = ends.where((F.col("low.id") != F.col("high.id")) & ((F.col("postings") > 2) | possible)).select("shingle")
-    firsts = known.groupBy("id").agg(F.min("doc_id").alias("first"))
     with passing_folder(documents.sparkSession, "set-join") as folder:
-        lists = stored(index.join(met, "shingle").distinct().join(firsts, "id"), "lists", folder)
-        roots = components(_links(documents, known, lists, like, folder)).select(F.col("node").alias("id"), "root")
+        firsts = stored(known.groupBy("id").agg(F.min("doc_id").alias("first"), F.first("bits").alias("bits")), "firsts", folder)
+        lists = stored(index.join(met, "shingle").distinct().join(firsts.select("id", "first"), "id"), "lists", folder)
+        roots = components(_links(documents, firsts, lists, like, folder)).select(F.col("node").alias("id"), "root")
     grouped = known.groupBy("id").agg(F.min("doc_id").alias("first")).join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     members = grouped.join(smallest, "root").select("id", "component_id")
@@ -213,14 +262,18 @@ def jaccard_components(documents: DataFrame, like: Likeness) -> DataFrame:
 
 def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likeness, folder: str) -> DataFrame:
     """Enough linked pairs of set ids (a, b) to join all sets that links join; tables on the way go to ``folder``."""
-    smallest = F.floor(F.col("n") * like.percent / 100)  # that a linked set can be
-    often = lists.groupBy("id", "n").count().where(_met_enough(F.col("count"), smallest, smallest)).select("id")
-    texts = stored(_set_texts(documents, sets, often, like), "texts", folder)
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}-pairs", folder)
+        return _compare(pairs, stored(_set_texts(documents, sets, pairs, like), f"{name}-texts", folder), like)
+
     pivots = lists.groupBy("shingle").agg(F.min(F.struct("first", F.col("id").alias("a"), F.col("n").alias("n_a"))).alias("pivot")).select("shingle", "pivot.a", "pivot.n_a")
     similar_size = F.least("n", "n_a") * 2 >= F.greatest("n", "n_a")
     to_pivot = lists.join(pivots, "shingle").where((F.col("id") != F.col("a")) & similar_size)
-    to_pivot = to_pivot.groupBy("a", F.col("id").alias("b"), "n_a", "n").count().where(_met_enough(F.col("count"), F.col("n_a"), F.col("n"))).select("a", "b")
-    compared = stored(_compare(to_pivot, texts, like), "compared", folder)
+    to_pivot = to_pivot.groupBy("a", F.col("id").alias("b"), "n_a", "n").count().where(_met_enough(F.col("count"), F.col("n_a"), F.col("n")))
+    # Unlike sets gain nothing from a pivot: their bits differ in nearly half as many places as they have shingles, or more.
+    worthwhile = _perhaps_near(to_pivot, sets, lambda d: (d * 3 <= F.least("n_a", "n")) | like.may_link(d, F.col("n_a"), F.col("n")))
+    compared = stored(compare(worthwhile, "pivot"), "compared", folder)
     linked = compared.where(like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
     # Each set's home is the pivot that it differs from least; pivots that are homes are their own.
@@ -238,7 +291,8 @@ def _links(documents: DataFrame, sets: DataFrame, lists: DataFrame, like: Likene
         "placed",
         folder,
     )
-    return linked.unionByName(_linked_across(placed, texts, like))
+    across = _perhaps_near(_met_across(placed, like), sets, lambda d: like.may_link(d, F.col("n_a"), F.col("n_b")))
+    return linked.unionByName(compare(across, "across").where(like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b"))
 
 
 def _linked_near_pivots(near: DataFrame, like: Likeness) -> DataFrame:
@@ -270,8 +324,8 @@ def _linked_near_pivots(near: DataFrame, like: Likeness) -> DataFrame:
     return pairs.join(x, "x").join(y, "y").where(like.links(shared, F.col("n_x"), F.col("n_y"))).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
-def _linked_across(placed: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """Links between sets of different homes not joined so far, compared where their lists' blocks meet."""
+def _met_across(placed: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs (a, b, n_a, n_b) of sets of different homes not joined so far, which met often enough in their lists' blocks."""
     block = F.floor(F.log("rest") / math.log(31 / 30 * 1.0001 * 100 / like.percent)).cast("int")
     blocks = placed.withColumn("block", block)
     # Most sets of a list have the home of its first; one of each pair has another.
@@ -281,15 +335,14 @@ def _linked_across(placed: DataFrame, texts: DataFrame, like: Likeness) -> DataF
     x = few.select("shingle", "block", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"), F.col("home").alias("home_a"), F.col("root").alias("root_a"))
     reach = F.least("rest", "rest_a")
     possible = like.links(reach, F.col("n"), F.col("n_a"))
-    pairs = (
+    a_first = F.col("a") < F.col("id")
+    return (
         x.join(blocks, ["shingle", "block"])
         .where((F.col("home") != F.col("home_a")) & (F.col("root") != F.col("root_a")) & possible)
-        .groupBy(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"), F.least("n_a", "n").alias("least"))
+        .groupBy(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"), F.when(a_first, F.col("n_a")).otherwise(F.col("n")).alias("n_a"), F.when(a_first, F.col("n")).otherwise(F.col("n_a")).alias("n_b"))
         .count()
-        .where(_met_enough(F.col("count"), F.col("least"), F.col("least")))
-        .select("a", "b")
+        .where(_met_enough(F.col("count"), F.col("n_a"), F.col("n_b")))
     )
-    return _compare(pairs, texts, like).where(like.links(F.col("shared"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

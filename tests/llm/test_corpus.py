@@ -273,6 +273,31 @@ def test_sets_too_unlike_in_size_to_link_are_not_listed_and_tables_on_the_way_go
     assert count == 0 and spark.read.parquet(folder).isEmpty()
 
 
+def test_sets_that_met_by_chance_are_not_compared(spark, monkeypatch):
+    compared, compare = [], set_join._compare
+
+    def watched(pairs, texts, like):
+        compared.append(pairs.count())
+        return compare(pairs, texts, like)
+
+    monkeypatch.setattr(set_join, "_compare", watched)
+    parts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(10)]  # each text shares half of its shingles with the next
+    texts = [(i, f"{parts[i]} {parts[(i + 1) % 10]}") for i in range(10)]
+    found = set_join.jaccard_components(spark.createDataFrame(texts, "doc_id bigint, text string"), set_join.Likeness(3, 90))
+    assert all(r["component_id"] == r["doc_id"] for r in found.collect())
+    assert sum(compared) == 0
+
+
+def test_bits_never_tell_sets_further_apart_than_they_are(spark):
+    rng = np.random.default_rng(11)
+    shingles = rng.integers(0, 2**64, 400, dtype=np.uint64)
+    sets = [np.unique(s) for n in (0, 1, 60, 64, 65, 120, 130, 300) for s in (shingles[:n], np.append(shingles[: n * 9 // 10], rng.integers(0, 2**64, 3, dtype=np.uint64)))]
+    pairs = [(len(np.setxor1d(x, y)), set_join._bits(x).tolist(), set_join._bits(y).tolist()) for x in sets for y in sets]
+    rows = spark.createDataFrame(pairs, "apart bigint, x array<bigint>, y array<bigint>")
+    found = rows.select("apart", set_join._least_difference(rows.x, rows.y)).collect()
+    assert all(least <= apart and (apart - least) % 2 == 0 for apart, least in found if least) and max(least for _, least in found) > 50
+
+
 def test_near_fingerprints_match_brute_force(spark, documents):
     rng = np.random.default_rng(3)
     prints = [rng.bytes(16)] + [bytes(16)]
