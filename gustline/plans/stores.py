replace_imputed_readings: append batches of new dates without a join

Symptom: Each landing's rows were shuffled by key to look for stored copies, and then shuffled again by date to be written.
Evidence: Most landings bring only dates that the fact table does not hold yet, so there was nothing to find. With 9 million readings the query shuffled 630 MB.
Fix: The table is first asked whether it has any keys for the batch's dates. If not, the join is left out when the append is planned.
Effect: at 1 GB of input CPU 1545 -> 1877 s, shuffle 6.23 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 18 -> 33 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6169 -> 4734 s, shuffle 38.61 -> 19.72 GB, spill 0.00 -> 0.00 GB, read 22.38 -> 22.38 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1594 -> 1358 s, shuffle 6.11 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -66,7 +66,10 @@ class FactTable:
         """
         if dates is None:
             dates = batch_dates(batch)
-        new = absent_keys(batch, target_keys_for_dates(self.read(), dates)).select(*FACT_COLUMNS)
+        keys = target_keys_for_dates(self.read(), dates)
+        if keys.isEmpty():
+            keys = keys.limit(0)  # known when the join is planned, so the batch is not shuffled for it
+        new = absent_keys(batch, keys).select(*FACT_COLUMNS)
         clustered(new, ["outputdate"]).write.mode("append").partitionBy("outputdate").parquet(self.path)
         return (dates[0], dates[-1]) if dates else (None, None)
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from gustline.jobs.loading import load_fact_insert_only
 from gustline.operators.cleaning import to_fact
+from gustline.plans import stores
 from gustline.plans.stores import FactTable
 from tests.helpers import readings
 
@@ -75,6 +76,17 @@ def test_append_reads_only_the_dates_of_the_batch(spark):
     assert batch_dates(batch) == [dt.date(1970, 1, 1), dt.date(2025, 3, 2)]
 
 
+def test_only_a_batch_that_meets_stored_dates_is_joined_with_their_keys(spark, tmp_folder, monkeypatch):
+    fact, written = FactTable(spark, f"{tmp_folder}/wtdata"), []
+    monkeypatch.setattr(stores, "clustered", lambda df, by: written.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    fact.ensure()
+    rows = [(f"2025-03-0{d} 00:00:00", turbine, 10.0, 100, 2.0, "a", "2025-03-09 00:00:00") for d in (1, 2, 3) for turbine in (1, None)]
+    for batch in (rows[:2], rows[2:4], rows[2:], rows[:1]):
+        fact.append_absent(_fact(spark, batch))
+    assert ["Join" in plan for plan in written] == [False, False, True, True]
+    assert fact.read().count() == len(rows)
+
+
 def test_archiving_with_nothing_or_everything_old(spark, tmp_folder):
     from gustline.plans.archive import archive_before, tiered
 
